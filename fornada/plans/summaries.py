@@ -132,21 +132,22 @@ def _summary_sql(table: str, feed: Feed, new_customer: str, retention_new: str)
     for suffix, code in feed.channels.items():
         cond = f"{valid} AND {ch} = {code}"
         chan_aggs.append(f"count({oid}) FILTER (WHERE {cond}) AS qtd_pedidos_{suffix}")
-        chan_aggs.append(f"coalesce(sum({tot}) FILTER (WHERE {cond}), 0) AS vlr_total_{suffix}")
+        chan_aggs.append(f"coalesce(sum(CAST({tot} AS DECIMAL(20, 6))) FILTER (WHERE {cond}), 0) AS vlr_total_{suffix}")
         chan_cols.append(
-            f"CASE WHEN qtd_pedidos_{suffix} = 0 THEN 0.0 ELSE round_even(vlr_total_{suffix} / qtd_pedidos_{suffix} * 100, 0) / 100 END AS ticket_medio_{suffix}"
+            f"CASE WHEN qtd_pedidos_{suffix} = 0 THEN 0.0 ELSE CAST(round_even(vlr_total_{suffix} / qtd_pedidos_{suffix} * 100, 0) / 100 AS DOUBLE) END AS ticket_medio_{suffix}"
         )
-        chan_cols += [f"qtd_pedidos_{suffix}", f"vlr_total_{suffix}"]
+        chan_cols += [f"qtd_pedidos_{suffix}", f"CAST(vlr_total_{suffix} AS DOUBLE) AS vlr_total_{suffix}"]
     return f"""
 WITH a AS (
   SELECT strptime(created_only_date, '%d/%m/%Y')::DATE AS day,
-         count({oid}) AS qtd_pedidos, coalesce(sum({tot}), 0) AS vlr_total,
+         count({oid}) AS qtd_pedidos, coalesce(sum(CAST({tot} AS DECIMAL(20, 6))), 0) AS vlr_total,
          count({cust}) FILTER (WHERE {new_customer}) AS qtd_novos_clientes,
          count({cust}) AS t, count({cust}) FILTER (WHERE {retention_new}) AS n,
          {", ".join(chan_aggs)}
   FROM {table} WHERE created_only_date IS NOT NULL GROUP BY 1)
-SELECT day, {_WEEKDAYS_SQL}[isodow(day)] AS dia_semana, qtd_novos_clientes, qtd_pedidos, vlr_total,
-       CASE WHEN qtd_pedidos = 0 THEN 0.0 ELSE round_even(vlr_total / qtd_pedidos * 100, 0) / 100 END AS ticket_medio,
+SELECT day, {_WEEKDAYS_SQL}[isodow(day)] AS dia_semana, qtd_novos_clientes, qtd_pedidos,
+       CAST(vlr_total AS DOUBLE) AS vlr_total,
+       CASE WHEN qtd_pedidos = 0 THEN 0.0 ELSE CAST(round_even(vlr_total / qtd_pedidos * 100, 0) / 100 AS DOUBLE) END AS ticket_medio,
        CASE WHEN t = 0 THEN 0.0 ELSE round_even((t - n) / t * 100 * 100, 0) / 100 END AS taxa_retencao,
        {", ".join(chan_cols)}
 FROM a
