@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fornada.feeds import INSTA, QUERO, Feed
 from fornada.functions.calendar import weekday_label
-from fornada.functions.money import money_total, round_half_even, safe_ratio
+from fornada.functions.money import MONEY, round_half_even, safe_ratio
 from fornada.functions.times import parse_day, rezone
 from fornada.sources.tables import Tables
 
@@ -37,35 +37,62 @@ def with_day(df: DataFrame, feed: Feed) -> DataFrame:
     return df.filter(F.col(feed.day_text).isNotNull()).withColumn("day", parse_day(feed.day_text))
 
 
-def daily_summary(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row per order day of ``raw`` with the feed's summary columns."""
+def summary_parts(raw: DataFrame, feed: Feed, keys=("day",)) -> DataFrame:
+    """Additive parts of the daily summary per ``keys`` (counts and exact decimal sums).
+
+    Parts of disjoint row sets add up: summing them per day and finishing
+    with ``finish_summary`` gives the same report as computing it at once.
+    """
     order_id, total, customer = F.col(feed.order_id), F.col(feed.total), F.col(feed.customer_id)
     valid, channel = feed.valid(), F.col(feed.channel)
     aggs = [
         F.count(order_id).alias("qtd_pedidos"),
-        money_total(total).alias("vlr_total"),
+        F.sum(total.cast(MONEY)).alias("vlr_total"),
         F.count(F.when(feed.new_customer(), customer)).alias("qtd_novos_clientes"),
-        F.count(customer).alias("__customers"),
-        F.count(F.when(feed.retention_new(), customer)).alias("__new_customers"),
+        F.count(customer).alias("customers"),
+        F.count(F.when(feed.retention_new(), customer)).alias("new_customers"),
     ]
     for suffix, code in feed.channels.items():
         in_channel = valid & (channel == F.lit(code))
         aggs.append(F.count(F.when(in_channel, order_id)).alias(f"qtd_pedidos_{suffix}"))
-        aggs.append(money_total(F.when(in_channel, total)).alias(f"vlr_total_{suffix}"))
-    daily = with_day(raw, feed).groupBy("day").agg(*aggs)
+        aggs.append(F.sum(F.when(in_channel, total).cast(MONEY)).alias(f"vlr_total_{suffix}"))
+    return with_day(raw, feed).groupBy(*keys).agg(*aggs)
+
+
+def add_parts(parts: DataFrame, keys=("day",)) -> DataFrame:
+    """Sum summary parts per ``keys``."""
+    values = [c for c in parts.columns if c not in keys]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
 
+def finish_summary(parts: DataFrame, feed: Feed) -> DataFrame:
+    """Report columns from one row of summed parts per day."""
+    money = ["vlr_total"] + [f"vlr_total_{s}" for s in feed.channels]
+    daily = parts.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in money})
     metrics = {
         "dia_semana": weekday_label("day"),
         "ticket_medio": round_half_even(safe_ratio("vlr_total", "qtd_pedidos")),
         "taxa_retencao": round_half_even(
-            safe_ratio(F.col("__customers") - F.col("__new_customers"), "__customers") * F.lit(100.0)
+            safe_ratio(F.col("customers") - F.col("new_customers"), "customers") * F.lit(100.0)
         ),
     }
     for suffix in feed.channels:
         metrics[f"ticket_medio_{suffix}"] = round_half_even(safe_ratio(f"vlr_total_{suffix}", f"qtd_pedidos_{suffix}"))
     daily = daily.withColumns(metrics)
-    report_cols = sorted(c for c in daily.columns if c not in ("day", "dia_semana") and not c.startswith("__"))
-    return daily.select("day", "dia_semana", *report_cols).orderBy("day")
+    return daily.select("day", "dia_semana", *summary_columns(feed))
+
+
+def summary_columns(feed: Feed) -> list[str]:
+    """Report columns after ``day`` and ``dia_semana``, in name order."""
+    cols = ["qtd_novos_clientes", "qtd_pedidos", "taxa_retencao", "ticket_medio", "vlr_total"]
+    for suffix in feed.channels:
+        cols += [f"qtd_pedidos_{suffix}", f"ticket_medio_{suffix}", f"vlr_total_{suffix}"]
+    return sorted(cols)
+
+
+def daily_summary(raw: DataFrame, feed: Feed) -> DataFrame:
+    """One row per order day of ``raw`` with the feed's summary columns."""
+    return finish_summary(summary_parts(raw, feed), feed).orderBy("day")
 
 
 def hourly_order_matrix(raw: DataFrame, feed: Feed = INSTA, time_text: str = "created_only_time") -> DataFrame:
