@@ -152,6 +152,7 @@ SELECT export_file, line_no, id, client_id, CASE client_first_order WHEN 1 THEN
 FROM insta_orders WHERE client_first_order IN (0, 1)
 """
 VALID_ORDERS_INSTA_SQL = "SELECT * FROM insta_orders WHERE cancellation_code IS NULL"
+VALID_ORDERS_QUERO_SQL = "SELECT * FROM quero_orders WHERE status = 'ENTREGUE'"
 DROP_PRIVATE_COLUMNS_SQL = (
     "SELECT * EXCLUDE (store_id, operator_name, address, observation, source, driver_name, zipcode, pix_code) "
     "FROM insta_orders"

@@ -128,3 +128,16 @@ def streaming_daily_revenue_job(spark: SparkSession, tables_dir: str, state_dir:
 
     run_until_caught_up(both, f"{state}/checkpoint", apply, "append")
     return finish_revenue(table.read())
+
+
+# Valid platform-one rows per local clock hour.
+STREAMING_HOURLY_ORDER_COUNTS_SQL = """
+SELECT date_trunc('hour', strptime(created_date, '%d/%m/%Y %H:%M:%S')) AS hour_start, count(*) AS orders
+FROM insta_orders WHERE cancellation_code IS NULL GROUP BY 1
+"""
+# First notification and delivery count per object version.
+UPLOAD_EVENT_DEDUP_SQL = """
+SELECT name, generation, arg_min(event_id, (event_time, event_id)) AS event_id, min(event_time) AS event_time,
+       count(*) AS deliveries
+FROM upload_events GROUP BY 1, 2
+"""
