@@ -27,6 +27,7 @@ KEYS = {
     "item_sizes": "item_id",
     "menu_groups": "group_id",
 }
+LOOKUP_NAMES = list(KEYS) + ["flavours"]
 
 
 def first_per_key(df: DataFrame, key: str, order: str = "line_no") -> DataFrame:
@@ -55,11 +56,18 @@ class Dimensions:
     payment_resolution: DataFrame
 
     @classmethod
-    def from_frames(cls, raw: dict[str, DataFrame], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Dimensions":
-        """Build from the six raw lookup tables (each with a ``line_no`` column)."""
+    def from_frames(
+        cls, raw: dict[str, DataFrame], max_broadcast_rows: int = MAX_BROADCAST_ROWS, cache: bool = False
+    ) -> "Dimensions":
+        """Build from the six raw lookup tables (each with a ``line_no`` column).
+
+        With ``cache=True`` the reduced tables are kept in memory once
+        computed; they are small and every job reuses them.
+        """
         sizes = table_sizes(raw, max_broadcast_rows)
 
         def small(name: str, df: DataFrame) -> DataFrame:
+            df = df.cache() if cache else df
             return F.broadcast(df) if sizes[name] <= max_broadcast_rows else df
 
         reduced = {name: first_per_key(raw[name], key) for name, key in KEYS.items()}
@@ -82,15 +90,14 @@ class Dimensions:
             menu_groups=small("menu_groups", reduced["menu_groups"]),
             flavour_ids=small("flavours", flavour_ids),
             flavour_names=small("flavours", flavour_names),
-            payment_resolution=F.broadcast(resolution)
-            if max(sizes["payment_codes"], sizes["payment_methods"]) <= max_broadcast_rows
-            else resolution,
+            payment_resolution=small("payment_codes", resolution)
+            if sizes["payment_methods"] <= max_broadcast_rows
+            else (resolution.cache() if cache else resolution),
         )
 
     @classmethod
-    def load(cls, tables, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Dimensions":
-        names = list(KEYS) + ["flavours"]
-        return cls.from_frames({n: tables.lookup(n) for n in names}, max_broadcast_rows)
+    def load(cls, tables, max_broadcast_rows: int = MAX_BROADCAST_ROWS, cache: bool = False) -> "Dimensions":
+        return cls.from_frames({n: tables.lookup(n) for n in LOOKUP_NAMES}, max_broadcast_rows, cache)
 
     def as_frames(self) -> dict[str, DataFrame]:
         """The reduced tables, as the ``dimension_load`` report lists them."""

@@ -66,9 +66,35 @@ class Tables:
     def lookup(self, name: str) -> DataFrame:
         return self.read(name, schemas.with_position(schemas.LOOKUP_TABLES[name]))
 
+    def signature(self, names) -> tuple:
+        """(name, modification time, size) of the given tables' files, to detect changes."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                out.append((name, None, None))
+                continue
+            statuses = fs.listStatus(path)
+            out.append((name, max(st.getModificationTime() for st in statuses), sum(st.getLen() for st in statuses)))
+        return tuple(out)
+
     @cached_property
     def dims(self):
-        """The six lookup tables, reduced to one row per key."""
-        from fornada.sources.dimensions import Dimensions
+        """The six lookup tables, reduced to one row per key.
+
+        They are prepared once per session and folder, like lookup files
+        loaded at process start, and prepared again if a file changes.
+        """
+        from fornada.sources.dimensions import LOOKUP_NAMES, Dimensions
+
+        key = (self.spark.sparkContext.applicationId, self.folder, self.signature(LOOKUP_NAMES))
+        if key not in _PREPARED_LOOKUPS:
+            _PREPARED_LOOKUPS[key] = Dimensions.load(self, cache=True)
+        return _PREPARED_LOOKUPS[key]
+
 
-        return Dimensions.load(self)
+# Lookup tables prepared in this process, by (application, folder, file signature).
+_PREPARED_LOOKUPS: dict = {}
