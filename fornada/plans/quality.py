@@ -50,34 +50,29 @@ def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_validated(validated: DataFrame, good_path: str, quarantine_path: str, fmt: str = "parquet") -> None:
-    """Write passing rows for consolidation and failing rows to quarantine.
+def write_validated(validated: DataFrame, path: str, fmt: str = "parquet") -> tuple[str, str]:
+    """Write checked rows once, split by outcome; returns (passing rows path, quarantine path).
 
-    The validated rows are written once to the quarantine-or-pass split by
-    partitioning on the outcome, so the input is read a single time.
+    Passing rows land in ``<path>/outcome=pass`` for consolidation and
+    failing rows, with their reason, in ``<path>/outcome=quarantine``. The
+    input is read a single time.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit("pass")).otherwise(F.lit("quarantine"))
-    staged = validated.withColumn("__outcome", outcome)
-    staging = good_path.rstrip("/") + "_staging"
-    staged.write.mode("overwrite").partitionBy("__outcome").format(fmt).save(staging)
-    spark = validated.sparkSession
-    written = spark.read.format(fmt).load(staging)
-    written.filter(F.col("__outcome") == "pass").drop("__outcome", "reason").write.mode("overwrite").format(fmt).save(good_path)
-    written.filter(F.col("__outcome") == "quarantine").drop("__outcome").write.mode("overwrite").format(fmt).save(
-        quarantine_path
-    )
+    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").format(fmt).save(path)
+    return f"{path}/outcome=pass", f"{path}/outcome=quarantine"
 
 
 def export_validation_job(spark, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantined platform-one rows with their reason.
 
-    Passing rows go on to ``<output>/valid`` for consolidation and failing
-    rows to ``<output>/quarantine``; the result is the quarantine table.
+    Passing rows are written on for consolidation and failing rows to the
+    quarantine table; the result is the quarantine table.
     """
     tables = Tables(spark, tables_dir)
     out = output_dir or fresh_folder(spark, "validation")
-    write_validated(validate_insta(tables.insta_orders(), tables.dims), f"{out}/valid", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("export_file", "line_no", "id", "reason")
+    write_validated(validate_insta(tables.insta_orders(), tables.dims), f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    return checked.filter(F.col("outcome") == "quarantine").select("export_file", "line_no", "id", "reason")
 
 
 def unknown_channel_codes_job(spark, tables_dir: str) -> DataFrame:
