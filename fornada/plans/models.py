@@ -9,6 +9,7 @@ factor) are read on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,12 +87,13 @@ def score_risk(model, units: DataFrame) -> DataFrame:
 
 
 def cancellation_risk(raw: DataFrame, dims, cutoff: dt.date, end: dt.date, model_path: str) -> DataFrame:
-    """Train on units before ``cutoff``, save the model, score units in [cutoff, end)."""
+    """Train on units before ``cutoff``, save the model to ``model_path`` (which must not
+    exist yet), and score units in [cutoff, end) with the saved model."""
     from pyspark.ml import PipelineModel
 
     features = risk_features(order_units(raw), dims)
     train = features.filter(F.col("order_day") < F.lit(cutoff))
-    fit_risk_model(train).write().overwrite().save(model_path)
+    fit_risk_model(train).write().save(model_path)
     scoring = features.filter((F.col("order_day") >= F.lit(cutoff)) & (F.col("order_day") < F.lit(end)))
     return score_risk(PipelineModel.load(model_path), scoring)
 
@@ -109,7 +111,7 @@ def cancellation_risk_model_job(spark, tables_dir: str, model_dir: str | None =
     tables = Tables(spark, tables_dir)
     raw = tables.insta_orders()
     start, end = _last_month(raw.select(parse_day("created_only_date").alias("d")), "d")
-    path = (model_dir or fresh_folder(spark, "models")) + "/cancellation_risk"
+    path = f"{model_dir or fresh_folder(spark, 'models')}/cancellation_risk-{uuid.uuid4().hex[:12]}"
     return cancellation_risk(raw, tables.dims, start, end, path)
 
 

@@ -22,14 +22,12 @@ from fornada.session import fresh_folder
 from fornada.sources.routing import ALL_PREFIXES, feed_of
 from fornada.sources.tables import Tables
 
-# Validation checks of platform-one rows, in the order they are applied.
-VALIDATION_REASONS = (
-    "missing_id", "bad_created_date", "missing_total", "negative_total", "unknown_channel", "unknown_payment_code",
-)
-
-
 def validate_insta(raw: DataFrame, dims) -> DataFrame:
-    """Every row with ``reason``: the first failed check, or null when it passes."""
+    """Every row with ``reason``: the first failed check, or null when it passes.
+
+    Checks in order: missing_id, bad_created_date, missing_total,
+    negative_total, unknown_channel, unknown_payment_code.
+    """
     df = lookup(raw, F.col("delivery_method"), dims.sales_channels, "id", {}, hit_column="__channel_ok")
     df = lookup(df, F.col("payment_id").cast("string"), dims.payment_codes, "codigo_app", {}, hit_column="__code_ok")
     reason = (
@@ -43,13 +41,6 @@ def validate_insta(raw: DataFrame, dims) -> DataFrame:
     return df.withColumn("reason", reason).drop("__channel_ok", "__code_ok")
 
 
-def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows without ``reason``, failing rows with it)."""
-    good = validated.filter(F.col("reason").isNull()).drop("reason")
-    bad = validated.filter(F.col("reason").isNotNull())
-    return good, bad
-
-
 def write_validated(validated: DataFrame, path: str, fmt: str = "parquet") -> tuple[str, str]:
     """Write checked rows once, split by outcome; returns (passing rows path, quarantine path).
 
@@ -58,7 +49,8 @@ def write_validated(validated: DataFrame, path: str, fmt: str = "parquet") -> tu
     input is read a single time.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit("pass")).otherwise(F.lit("quarantine"))
-    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").format(fmt).save(path)
+    # an existing table at ``path`` is an error, never replaced
+    validated.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").format(fmt).save(path)
     return f"{path}/outcome=pass", f"{path}/outcome=quarantine"
 
 

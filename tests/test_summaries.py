@@ -104,3 +104,11 @@ def test_channel_revenue_adds_up_on_valid_orders(spark, sf001):
     for r in daily_summary(raw, INSTA).collect():
         assert r.vlr_total == pytest.approx(r.vlr_total_balcao + r.vlr_total_delivery + r.vlr_total_mesa)
         assert r.qtd_pedidos == r.qtd_pedidos_balcao + r.qtd_pedidos_delivery + r.qtd_pedidos_mesa
+
+
+def test_summary_scans_the_export_once(spark, sf001):
+    from fornada.plans.summaries import daily_summary_insta_job
+
+    plan = daily_summary_insta_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
