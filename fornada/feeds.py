@@ -32,6 +32,7 @@ class Feed:
     new_customer: Callable[[], Column]
     retention_new: Callable[[], Column]
     payment_code: Callable[[], Column]
+    first_order: Callable[[], Column]
     day_text: str = "created_only_date"
     extra: dict = field(default_factory=dict)
 
@@ -50,6 +51,8 @@ INSTA = Feed(
     new_customer=lambda: (F.col("client_first_order") == 1) & ~F.col("delivery_method").eqNullSafe(DINE_IN),
     retention_new=lambda: F.col("client_first_order") == 1,
     payment_code=lambda: F.col("payment_id").cast("string"),
+    # the customer's first order: flag present and not 0
+    first_order=lambda: F.coalesce(F.col("client_first_order") != 0, F.lit(False)),
 )
 
 QUERO = Feed(
@@ -68,6 +71,8 @@ QUERO = Feed(
     # kept as the reports have always computed it
     retention_new=lambda: F.col("usuarioQtdPedidosEntreguesPlace") == 1,
     payment_code=lambda: F.col("formaPagamento"),
+    # the customer's first order: no earlier delivered orders (null gives false)
+    first_order=lambda: F.col("usuarioQtdPedidosEntreguesPlace").eqNullSafe(0),
 )
 
 FEEDS = {INSTA.name: INSTA, QUERO.name: QUERO}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.feeds import INSTA, QUERO, Feed
-from fornada.sources.schemas import INSTA_PRIVATE_COLUMNS
+from fornada.sources.schemas import INSTA_PRIVATE_EXPORT_COLUMNS
 
 
 def valid_orders(df: DataFrame, feed: Feed) -> DataFrame:
@@ -36,15 +36,23 @@ def channel_orders(df: DataFrame, feed: Feed, codes: Iterable[int] | None = None
     return df.filter(feed.valid() & F.col(feed.channel).isin(codes))
 
 
-def orders_by_customer_type(df: DataFrame) -> DataFrame:
-    """Platform-one rows of new (flag 1) or returning (flag 0) customers, valid or not."""
-    kind = (
-        F.when(F.col("client_first_order") == 1, F.lit("new"))
-        .when(F.col("client_first_order") == 0, F.lit("returning"))
-    )
+def orders_by_customer_type(df: DataFrame, feed: Feed = INSTA) -> DataFrame:
+    """Rows of new or returning customers, valid or not, with ``customer_type``.
+
+    Platform one reads its first-order flag (1 new, 0 returning; other
+    values and nulls are left out). Platform two has no flag, so it is
+    derived from the customer's earlier delivered orders (0 new, more
+    returning, null left out).
+    """
+    if feed is INSTA:
+        flag = F.col("client_first_order")
+        kind = F.when(flag == 1, F.lit("new")).when(flag == 0, F.lit("returning"))
+    else:
+        earlier = F.col("usuarioQtdPedidosEntreguesPlace")
+        kind = F.when(earlier == 0, F.lit("new")).when(earlier > 0, F.lit("returning"))
     return df.withColumn("customer_type", kind).filter(F.col("customer_type").isNotNull())
 
 
-def drop_private_columns(df: DataFrame, columns: Iterable[str] = INSTA_PRIVATE_COLUMNS) -> DataFrame:
+def drop_private_columns(df: DataFrame, columns: Iterable[str] = INSTA_PRIVATE_EXPORT_COLUMNS) -> DataFrame:
     """Remove personal and provider columns; names that are absent are ignored."""
     return df.drop(*columns)

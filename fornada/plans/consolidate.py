@@ -64,7 +64,7 @@ def consolidate_insta(raw: DataFrame, dims, keep_source: bool = False) -> DataFr
         F.col("client_total_orders").alias("qtdPedidosUsuario"),
         parse_day_first("created_date").alias("datahora"),
         F.col("payment_name").alias("formaPagamento"),
-        F.coalesce(F.col("client_first_order") != 0, F.lit(False)).alias("primeiroPedido"),
+        INSTA.first_order().alias("primeiroPedido"),
         F.lit(INSTA.name).alias("plataforma"),
         F.col("segmento"),
         F.col("forma_pagamento"),
@@ -98,7 +98,7 @@ def consolidate_quero(raw: DataFrame, dims, keep_source: bool = False, pass_orde
         order_count.alias("qtdPedidosUsuario"),
         utc_iso_to_local("createdAt").alias("datahora"),
         F.coalesce(F.col("formaPagamento"), F.lit("")).alias("formaPagamento"),
-        F.col("usuarioQtdPedidosEntreguesPlace").eqNullSafe(0).alias("primeiroPedido"),
+        QUERO.first_order().alias("primeiroPedido"),
         F.lit(QUERO.name).alias("plataforma"),
         F.col("segmento"),
         F.col("forma_pagamento"),

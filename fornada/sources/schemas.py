@@ -15,11 +15,19 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Columns of the platform-one export that identify people, addresses,
-# operators and payment providers; they are removed before sharing.
+# Private columns present in the platform-one export tables.
 INSTA_PRIVATE_COLUMNS = (
     "store_id", "operator_name", "address", "observation", "source", "driver_name", "zipcode", "pix_code",
 )
+# Every address, operational and payment-provider column a full platform-one
+# export can carry; all are removed before sharing, absent ones ignored.
+INSTA_PRIVATE_EXPORT_COLUMNS = (
+    "client", "store_id", "operator_name", "offline", "address", "observation", "reference", "source",
+    "driver_name", "zipcode", "short_id_value", "instagram_points", "mercadopago_id", "mercadopago_status",
+    "mercadopago_payer_id", "mercadopago_date_created", "mercadopago_status_text", "ifood_display_id",
+    "ifood_shipping_order_id", "ifood_discount", "ifood_order_id", "pix_id", "pix_status", "pix_code",
+    "pix_image_url",
+)
 
 INSTA_ORDERS = _struct(
     ("id", S), ("client_id", S), ("client_name", S), ("client_phone", L), ("delivery_method", L),

@@ -158,3 +158,22 @@ def test_dedup_is_idempotent_and_independent_of_partitioning(spark, sf0001):
     key = ["export_file", "line_no"]
     assert sorted(map(tuple, once.select(*key).collect())) == sorted(map(tuple, twice.select(*key).collect()))
     assert sorted(map(tuple, once.select(*key).collect())) == sorted(map(tuple, shuffled.select(*key).collect()))
+
+
+def test_customer_type_for_both_platforms(spark):
+    from fornada.feeds import QUERO
+    from fornada.operators.filters import orders_by_customer_type
+
+    a = insta(spark, [insta_row(id="1", client_first_order=1), insta_row(id="2", client_first_order=0, cancellation_code=5),
+                      insta_row(id="3", client_first_order=None), insta_row(id="4", client_first_order=2)])
+    assert {r.id: r.customer_type for r in orders_by_customer_type(a).collect()} == {"1": "new", "2": "returning"}
+    q = quero(spark, [quero_row(pedidoId="x", usuarioQtdPedidosEntreguesPlace=0), quero_row(pedidoId="y"),
+                      quero_row(pedidoId="z", usuarioQtdPedidosEntreguesPlace=None)])
+    assert {r.pedidoId: r.customer_type for r in orders_by_customer_type(q, QUERO).collect()} == {"x": "new", "y": "returning"}
+
+
+def test_private_columns_are_dropped_and_absent_ones_ignored(spark):
+    from fornada.operators.filters import drop_private_columns
+
+    out = drop_private_columns(insta(spark, [insta_row()]))
+    assert "address" not in out.columns and "pix_code" not in out.columns and "total" in out.columns

@@ -112,3 +112,19 @@ def test_summary_scans_the_export_once(spark, sf001):
     plan = daily_summary_insta_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_grouped_sum_drops_null_keys(spark):
+    from fornada.operators.aggregates import grouped_sum
+
+    df = spark.createDataFrame([("d1", 3.0), ("d1", 4.0), ("d2", 1.0), ("d2", 2.0), (None, 9.0), ("d3", None)], "created_only_date string, total double")
+    assert {r[0]: r[1] for r in grouped_sum(df).collect()} == {"d1": 7.0, "d2": 3.0, "d3": 0.0}
+
+
+def test_retention_rate_with_missing_keys(spark):
+    from fornada.operators.aggregates import retention_rate
+
+    totals = spark.createDataFrame([(k, t) for k, t in zip("abcde", (10, 10, 2, 2, 10))], "k string, total long")
+    new = spark.createDataFrame([("a", 5), ("b", 3), ("c", 2), ("d", 2), ("z", 1)], "k string, new long")
+    got = {r.k: r.taxa_retencao for r in retention_rate(totals, new, "k").collect()}
+    assert got == {"a": 50.0, "b": 70.0, "c": 0.0, "d": 0.0, "e": 100.0, "z": None}
