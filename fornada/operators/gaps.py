@@ -2,17 +2,21 @@
 
 A window ``partitionBy(key).orderBy(ts)`` sends every event of a key to one
 task, so a key holding a third of all rows (the generic counter customer)
-would stall the job. Here the timeline of each key is cut into fixed time
-buckets:
-
-1. per (key, bucket), a window over that bucket gives the gaps inside it,
-   reduced to the bucket's first and last time and its largest inner gap;
-2. per key, a window over the (much smaller) bucket summaries gives the
+would stall the job. Here:
+
+1. events are first reduced to distinct (key, time) pairs with their
+   count, with a partial aggregation, so copies of one event collapse
+   before any shuffle (equal times are a gap of 0);
+2. the timeline of each key is cut into fixed time buckets, and per
+   (key, bucket) a window over that bucket's distinct times gives the gaps
+   inside it, reduced to the bucket's first and last time and its largest
+   inner gap; a bucket holds at most one row per distinct time in it;
+3. per key, a window over the (much smaller) bucket summaries gives the
    gap from each bucket's first time back to the previous bucket's last.
 
-The largest gap of a key is the largest of both kinds. Every event lands in
-exactly one bucket, so the result equals the single-window answer; a hot
-key is spread over as many tasks as it has buckets.
+The largest gap of a key is the largest of all three kinds. Every event
+lands in exactly one bucket, so the result equals the single-window
+answer; a hot key is spread over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -33,17 +37,19 @@ def max_consecutive_gap(
     ignored.
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-    events = (
+    times = (
         df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        .select(F.col(key).alias("k"), micros.alias("us"))
+        .groupBy(F.col(key).alias("k"), micros.alias("us"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)))
     )
     in_bucket = Window.partitionBy("k", "bucket").orderBy("us")
     buckets = (
-        events.withColumn("gap", F.col("us") - F.lag("us").over(in_bucket))
+        times.withColumn("gap", F.col("us") - F.lag("us").over(in_bucket))
+        .withColumn("gap", F.when(F.col("copies") > 1, F.greatest(F.col("gap"), F.lit(0))).otherwise(F.col("gap")))
         .groupBy("k", "bucket")
         .agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.max("gap").alias("inner_gap"),
-             F.count(F.lit(1)).alias("n"))
+             F.sum("copies").alias("n"))
     )
     across = Window.partitionBy("k").orderBy("bucket")
     per_bucket = buckets.withColumn("cross_gap", F.col("first_us") - F.lag("last_us").over(across))

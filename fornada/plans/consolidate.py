@@ -32,14 +32,25 @@ from fornada.sources.tables import Tables
 
 SOURCE = ("export_file", "line_no")
 
+# Export columns each consolidation reads (besides the order id and source).
+INSTA_COLUMNS = (
+    "client_id", "client_name", "client_phone", "delivery_method", "total", "client_first_order",
+    "client_total_orders", "created_date", "payment_id", "payment_name",
+)
+QUERO_COLUMNS = ("precoTotal", "formaPagamento", "tipo_venda", "createdAt", "usuarioQtdPedidosEntreguesPlace")
+
 
-def first_valid_copies(raw: DataFrame, feed) -> DataFrame:
+def first_valid_copies(raw: DataFrame, feed, columns=None) -> DataFrame:
     """Valid rows of ``feed``, then the first copy per (export file, order id).
 
     The validity filter runs first, so a cancelled first copy loses to a
-    later valid copy in the same file.
+    later valid copy in the same file. ``columns`` limits the copied
+    columns, which keeps the scan and the shuffle narrow.
     """
-    return keep_first(raw.filter(feed.valid()), ["export_file", feed.order_id], ["line_no"])
+    valid = raw.filter(feed.valid())
+    if columns is not None:
+        valid = valid.select(feed.order_id, *columns, *SOURCE)
+    return keep_first(valid, ["export_file", feed.order_id], ["line_no"])
 
 
 def _finish(df: DataFrame, keep_source: bool) -> DataFrame:
@@ -49,7 +60,7 @@ def _finish(df: DataFrame, keep_source: bool) -> DataFrame:
 
 def consolidate_insta(raw: DataFrame, dims, keep_source: bool = False) -> DataFrame:
     """Canonical order rows from a platform-one export."""
-    df = first_valid_copies(raw, INSTA)
+    df = first_valid_copies(raw, INSTA, INSTA_COLUMNS)
     df = channel_name(df, F.col("delivery_method"), dims)
     df = payment_method(df, INSTA.payment_code(), dims)
     df = df.select(
@@ -80,7 +91,7 @@ def consolidate_quero(raw: DataFrame, dims, keep_source: bool = False, pass_orde
     count of 0; ``pass_order_count=True`` stores the customer's earlier
     delivered orders instead.
     """
-    df = first_valid_copies(raw, QUERO)
+    df = first_valid_copies(raw, QUERO, QUERO_COLUMNS)
     df = channel_name(df, F.col("tipo_venda"), dims)
     df = payment_method(df, QUERO.payment_code(), dims)
     order_count = (

@@ -13,7 +13,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.operators.lookups import flavour, item_size
@@ -31,9 +31,12 @@ def conform_orders(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_ORDER.fields], *extra)
 
 
-def announced_orders(tables: Tables, events: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Conformed rows of every announced order export, with their export file."""
-    routed = routing.route_objects(events, routing.ORDER_PREFIXES, observation)
+def announced_orders(tables: Tables, events: DataFrame) -> DataFrame:
+    """Conformed rows of every announced order export, with their export file.
+
+    Objects whose names match no order prefix are logged and skipped.
+    """
+    routed = routing.routed_names(events, routing.ORDER_PREFIXES)
     dims = tables.dims
     insta_rows = routing.rows_of_objects(tables.insta_orders(), routing.objects_of_feed(routed, "INSTADELIVERY"))
     quero_rows = routing.rows_of_objects(tables.quero_orders(), routing.objects_of_feed(routed, "QUERODELIVERY"))
@@ -54,11 +57,9 @@ def enrich_addons(addons: DataFrame, dims) -> DataFrame:
 
 def load_orders(spark, tables: Tables, warehouse_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load every announced order export once; returns the warehouse order table."""
-    obs = Observation("order_routing")
-    rows = announced_orders(tables, tables.upload_events(), obs)
+    rows = announced_orders(tables, tables.upload_events())
     table = WarehouseTable(spark, f"{warehouse_dir}/orders", fmt)
     table.append(rows, "export_file")
-    routing.log_skipped(obs)
     return table.read().select(*CANONICAL_COLUMNS)
 
 

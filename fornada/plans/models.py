@@ -28,9 +28,16 @@ RISK_NUMERIC = (
 )
 
 
+# Export columns the risk features and labels read.
+RISK_INPUTS = (
+    "export_file", "id", "line_no", "created_date", "created_only_date", "cancellation_code", "payment_id",
+    "delivery_method", "client_first_order", "source", "total", "client_total_orders", "client_id", "client_phone",
+)
+
+
 def order_units(raw: DataFrame) -> DataFrame:
     """First row per (export file, order id) of platform-one exports, valid or not."""
-    return keep_first(raw, ["export_file", "id"], ["line_no"])
+    return keep_first(raw.select(*RISK_INPUTS), ["export_file", "id"], ["line_no"])
 
 
 def risk_features(units: DataFrame, dims) -> DataFrame:

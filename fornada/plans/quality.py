@@ -187,9 +187,12 @@ def cancellation_breakdown_daily_job(spark, tables_dir: str) -> DataFrame:
 def delivery_delay_daily_job(spark, tables_dir: str) -> DataFrame:
     """Daily count and share of platform-two deliveries later than promised, and the mean delay."""
     raw = Tables(spark, tables_dir).quero_orders()
-    deliveries = keep_first(
-        raw.filter(QUERO.valid() & (F.col("tipo_venda") == 2)), ["export_file", "pedidoId"], ["line_no"]
-    ).filter(F.col("minutosEntrega").isNotNull() & F.col("previsaoMinutosEntrega").isNotNull())
+    delivered = raw.filter(QUERO.valid() & (F.col("tipo_venda") == 2)).select(
+        "export_file", "pedidoId", "line_no", "created_only_date", "minutosEntrega", "previsaoMinutosEntrega"
+    )
+    deliveries = keep_first(delivered, ["export_file", "pedidoId"], ["line_no"]).filter(
+        F.col("minutosEntrega").isNotNull() & F.col("previsaoMinutosEntrega").isNotNull()
+    )
     delay = F.col("minutosEntrega") - F.col("previsaoMinutosEntrega")
     return (
         deliveries.groupBy(parse_day("created_only_date").alias("day")).agg(

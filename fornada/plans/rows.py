@@ -52,7 +52,7 @@ def drop_private_columns_job(spark, tables_dir: str) -> DataFrame:
 
 def dedup_keep_first_job(spark, tables_dir: str) -> DataFrame:
     """First valid copy of each platform-one order within each export file."""
-    df = first_valid_copies(Tables(spark, tables_dir).insta_orders(), INSTA)
+    df = first_valid_copies(Tables(spark, tables_dir).insta_orders(), INSTA, ["total", "client_id", "delivery_method"])
     return df.select("export_file", "id", "line_no", "total", "client_id", "delivery_method")
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fornada.operators.joins import MAX_BROADCAST_ROWS
+
 log = logging.getLogger(__name__)
 
 # Name prefixes of the exports, one per job that loads them.
@@ -29,22 +31,37 @@ def feed_of(name, prefixes=ORDER_PREFIXES) -> Column:
     return expr
 
 
-def route_objects(events: DataFrame, prefixes=ORDER_PREFIXES, observation: Observation | None = None) -> DataFrame:
+def route_objects(events: DataFrame, prefixes=ORDER_PREFIXES) -> DataFrame:
     """One row per distinct object name with its feed and notification counts.
 
-    ``feed`` is null for objects no job loads. An ``observation`` receives
-    the number of skipped objects once the result is computed.
+    ``feed`` is null for objects no job loads.
     """
     routed = events.groupBy("name").agg(
         F.count(F.lit(1)).alias("notifications"),
         F.countDistinct("generation").alias("generations"),
         F.min("event_time").alias("first_seen"),
     ).withColumn("feed", feed_of("name", prefixes))
-    if observation is not None:
-        routed = routed.observe(observation, F.count(F.when(F.col("feed").isNull(), 1)).alias("skipped"))
     return routed.select("name", "feed", "notifications", "generations", "first_seen")
 
 
+def routed_names(events: DataFrame, prefixes=ORDER_PREFIXES, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Distinct object names with their feed, ready to select export rows.
+
+    One small aggregate counts the objects and the skipped ones; the skipped
+    count is logged, and the names are broadcast when their number is within
+    ``max_broadcast_rows``. A broadcast semi join leaves the export rows
+    where they are, so one very large export is never gathered into a
+    single task by the routing join.
+    """
+    names = events.select("name").distinct().withColumn("feed", feed_of("name", prefixes))
+    stats = names.agg(
+        F.count(F.lit(1)).alias("objects"), F.count(F.when(F.col("feed").isNull(), 1)).alias("skipped")
+    ).first()
+    if stats["skipped"]:
+        log.warning("%d uploaded objects match no export prefix and were skipped", stats["skipped"])
+    return F.broadcast(names) if stats["objects"] <= max_broadcast_rows else names
+
+
 def objects_of_feed(routed: DataFrame, feed: str) -> DataFrame:
     """Names routed to ``feed``."""
     return routed.filter(F.col("feed") == F.lit(feed)).select("name")
@@ -53,9 +70,3 @@ def objects_of_feed(routed: DataFrame, feed: str) -> DataFrame:
 def rows_of_objects(raw: DataFrame, names: DataFrame) -> DataFrame:
     """Export rows whose ``export_file`` is one of ``names`` (each name once)."""
     return raw.join(names.withColumnRenamed("name", "export_file"), "export_file", "left_semi")
-
-
-def log_skipped(observation: Observation) -> None:
-    skipped = observation.get.get("skipped", 0)
-    if skipped:
-        log.warning("%d uploaded objects match no export prefix and were skipped", skipped)

@@ -103,7 +103,7 @@ def streaming_daily_revenue_job(spark: SparkSession, tables_dir: str, state_dir:
     state = state_dir or fresh_folder(spark, "stream-revenue")
     tables = Tables(spark, tables_dir)
     dims = tables.dims
-    routed = routing.route_objects(tables.upload_events())
+    routed = routing.routed_names(tables.upload_events())
     table = KeyedTable(spark, f"{state}/table", ["day", "plataforma", "segmento"], buckets=16)
     sums = {c: "sum" for c in ("orders", "revenue", "paid", "commission")}
     insta_names = routing.objects_of_feed(routed, "INSTADELIVERY")

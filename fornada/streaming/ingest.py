@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fornada.operators.joins import broadcast_if_bounded
 from fornada.plans.loads import conform_orders, enrich_addons, enrich_items
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
 from fornada.session import fresh_folder
@@ -58,6 +59,7 @@ class Ingest:
     def apply(self, notifications: DataFrame, batch_id: int) -> None:
         names = notifications.select("name").distinct().withColumn("feed", routing.feed_of("name", routing.ALL_PREFIXES))
         self.objects.merge(names, batch_id, "replace")
+        names = broadcast_if_bounded(names)
         for table, rows in self.loads(names):
             self.warehouse[table].append(rows, "export_file", batch_id=f"b{batch_id}")
 

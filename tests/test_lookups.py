@@ -59,3 +59,14 @@ def test_lookups_are_broadcast_and_free_of_python(spark, sf001):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_channel_lookup_counts_unmatched_codes(spark, sf0001):
+    from pyspark.sql import Observation
+
+    from fornada.plans.rows import channel_lookup
+    from fornada.sources.tables import Tables
+
+    obs = Observation("unmatched")
+    rows = channel_lookup(Tables(spark, sf0001), obs).collect()
+    assert obs.get["unmatched_codes"] == sum(1 for r in rows if r.segmento == "")
