@@ -34,6 +34,23 @@ def test_csv_export_round_trip_keeps_file_and_position(spark, scratch):
     assert out == want
 
 
+def test_positions_are_exact_across_splits_of_one_file(spark, scratch):
+    schema = schemas.ORDER_ITEMS
+    rows = [(f"{i:06d}", i, i % 7, f"item {i}", 1, 1.5, None) for i in range(3000)]
+    path = os.path.join(scratch, "ITENS_big.csv")
+    with open(path, "w", newline="") as fh:
+        writer = csv.writer(fh)
+        writer.writerow(schema.fieldNames())
+        writer.writerows([["" if v is None else v for v in r] for r in rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((r.line_no, r.item_id) for r in read_export_csv(spark, path, schema, multi_line=False).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, i) for i in range(3000)]
+
+
 def test_csv_export_with_other_header_is_rejected(spark, scratch):
     path = os.path.join(scratch, "ITENS_9.csv")
     with open(path, "w") as fh:
