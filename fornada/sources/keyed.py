@@ -4,9 +4,10 @@ Parquet has no ``MERGE``; this table gets the same effect at a cost
 proportional to the change, not to the table:
 
 * rows are partitioned by ``__bucket = pmod(hash(keys), buckets)``;
-* ``merge`` reads only the buckets its updates touch, combines existing
-  and new rows per key, materialises the result with ``checkpoint()`` and
-  overwrites exactly those bucket partitions (dynamic partition overwrite);
+* ``merge`` computes its updates once (kept in memory or on local disk
+  while it runs), reads only the buckets they touch, combines existing and new rows per key, materialises
+  the result with ``checkpoint()`` and overwrites exactly those bucket
+  partitions (dynamic partition overwrite);
 * each bucket records the sequence number of the last batch merged into it
   (``__batch``). A batch whose number is not above a bucket's mark is
   skipped for that bucket, so replaying a micro-batch, or re-running after
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +82,14 @@ class KeyedTable:
         """
         ensure_rdd_checkpoint_dir(self.spark)
         batch = self.next_batch() if batch is None else batch
-        upd = updates.withColumn(BUCKET, self._bucket())
+        # kept while merging: the touched buckets and the merge both read it
+        upd = updates.withColumn(BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(upd, batch, combine)
+        finally:
+            upd.unpersist()
+
+    def _merge(self, upd: DataFrame, batch: int, combine) -> None:
         touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
         if not touched:
             return
@@ -99,7 +108,7 @@ class KeyedTable:
             union = upd.withColumn(NEW, F.lit(1))
         merged = self._combine(union, combine)
         # keep the stored types stable from one merge to the next
-        types = {f.name: f.dataType for f in updates.schema.fields}
+        types = {f.name: f.dataType for f in upd.schema.fields if f.name != BUCKET}
         merged = merged.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in merged.columns])
         if BUCKET not in merged.columns:
             merged = merged.withColumn(BUCKET, self._bucket())
