@@ -177,3 +177,14 @@ def test_private_columns_are_dropped_and_absent_ones_ignored(spark):
 
     out = drop_private_columns(insta(spark, [insta_row()]))
     assert "address" not in out.columns and "pix_code" not in out.columns and "total" in out.columns
+
+
+def test_quero_order_count_can_be_passed_through(spark, dims):
+    rows = [quero_row(usuarioQtdPedidosEntreguesPlace=7)]
+    assert consolidate_quero(quero(spark, rows), dims).first().qtdPedidosUsuario == 0
+    assert consolidate_quero(quero(spark, rows), dims, pass_order_count=True).first().qtdPedidosUsuario == 7
+
+
+def test_ids_keep_leading_zeros(spark, dims):
+    out = consolidate_insta(insta(spark, [insta_row(id="000123")]), dims).first()
+    assert out.pedidoId == "000123"

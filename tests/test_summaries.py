@@ -128,3 +128,14 @@ def test_retention_rate_with_missing_keys(spark):
     new = spark.createDataFrame([("a", 5), ("b", 3), ("c", 2), ("d", 2), ("z", 1)], "k string, new long")
     got = {r.k: r.taxa_retencao for r in retention_rate(totals, new, "k").collect()}
     assert got == {"a": 50.0, "b": 70.0, "c": 0.0, "d": 0.0, "e": 100.0, "z": None}
+
+
+def test_platform_two_retention_can_use_first_orders(quero_raw):
+    import dataclasses
+
+    from pyspark.sql import functions as F
+
+    # retention normally treats "one earlier order" as new; a feed can count first orders instead
+    first_orders = dataclasses.replace(QUERO, retention_new=lambda: F.col("usuarioQtdPedidosEntreguesPlace") == 0)
+    assert daily_summary(quero_raw, first_orders).first().taxa_retencao == 50.0
+    assert daily_summary(quero_raw, QUERO).first().taxa_retencao == 75.0
