@@ -41,12 +41,14 @@ def dated(lines: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def size_mix_daily(items: DataFrame, days: DataFrame, dims) -> DataFrame:
+    """Item lines and quantities per order day and size ('' unknown item, null drink)."""
     return dated(item_size(items, dims), days).groupBy("day", "tamanho").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")
     )
 
 
 def menu_group_revenue(items: DataFrame, days: DataFrame, dims) -> DataFrame:
+    """Monthly quantity and revenue (quantity times unit price) per menu category."""
     lines = dated(item_category(items, dims), days).withColumn("month", month_start("day"))
     return lines.groupBy("month", "categoria").agg(
         F.sum("quantity").alias("quantity"),
@@ -82,6 +84,7 @@ def flavour_baskets(addons: DataFrame, dims) -> DataFrame:
 
 
 def flavour_pairs(addons: DataFrame, dims) -> DataFrame:
+    """Pizzas holding each unordered pair of distinct flavours (flavour_a < flavour_b)."""
     pairs = pair_counts(flavour_baskets(addons, dims), "flavours")
     return pairs.select(F.col("item_a").alias("flavour_a"), F.col("item_b").alias("flavour_b"), "baskets")
 
@@ -128,36 +131,43 @@ def approx_top_flavours(addons: DataFrame, dims, share: float = 0.01) -> DataFra
 
 
 def size_mix_daily_job(spark, tables_dir: str) -> DataFrame:
+    """Item lines and quantities per order day and pizza size."""
     t = Tables(spark, tables_dir)
     return size_mix_daily(t.order_items(), order_days(t.insta_orders()), t.dims)
 
 
 def menu_group_revenue_job(spark, tables_dir: str) -> DataFrame:
+    """Monthly item quantity and revenue per menu category."""
     t = Tables(spark, tables_dir)
     return menu_group_revenue(t.order_items(), order_days(t.insta_orders()), t.dims)
 
 
 def flavour_popularity_monthly_job(spark, tables_dir: str) -> DataFrame:
+    """The ten most ordered canonical flavours in each month."""
     t = Tables(spark, tables_dir)
     return flavour_popularity_monthly(t.order_addons(), order_days(t.insta_orders()), t.dims)
 
 
 def flavour_pairs_job(spark, tables_dir: str) -> DataFrame:
+    """How many pizzas combine each pair of canonical flavours."""
     t = Tables(spark, tables_dir)
     return flavour_pairs(t.order_addons(), t.dims)
 
 
 def frequent_flavour_sets_job(spark, tables_dir: str) -> DataFrame:
+    """Flavour sets found on at least 1% of flavoured pizzas."""
     t = Tables(spark, tables_dir)
     return frequent_flavour_sets(t.order_addons(), t.dims)
 
 
 def flavour_count_violations_job(spark, tables_dir: str) -> DataFrame:
+    """Pizzas with more distinct flavours than their size allows."""
     t = Tables(spark, tables_dir)
     return flavour_count_violations(t.order_addons(), t.dims)
 
 
 def approx_top_flavours_job(spark, tables_dir: str) -> DataFrame:
+    """Flavours carrying at least 1% of flavoured add-on lines, with their line counts."""
     t = Tables(spark, tables_dir)
     return approx_top_flavours(t.order_addons(), t.dims)
 

@@ -22,10 +22,12 @@ from fornada.sources.tables import Tables, check_layout
 
 
 def valid_orders_insta_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-one rows without a cancellation code, all columns."""
     return filters.valid_orders_insta(Tables(spark, tables_dir).insta_orders())
 
 
 def valid_orders_quero_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-two rows whose status is exactly delivered, all columns."""
     return filters.valid_orders_quero(Tables(spark, tables_dir).quero_orders())
 
 
@@ -42,11 +44,13 @@ def channel_orders_quero_job(spark, tables_dir: str) -> DataFrame:
 
 
 def orders_by_customer_type_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-one rows of new or returning customers, valid or not."""
     df = filters.orders_by_customer_type(Tables(spark, tables_dir).insta_orders())
     return df.select("export_file", "line_no", "id", "client_id", "customer_type")
 
 
 def drop_private_columns_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-one rows without address, operator, driver and payment-provider columns."""
     return filters.drop_private_columns(Tables(spark, tables_dir).insta_orders())
 
 
@@ -78,6 +82,7 @@ def channel_lookup(tables: Tables, observation: Observation | None = None) -> Da
 
 
 def channel_lookup_job(spark, tables_dir: str) -> DataFrame:
+    """Sales channel name of every order row of both platforms (unmatched codes counted)."""
     return channel_lookup(Tables(spark, tables_dir), Observation("channel_lookup"))
 
 
@@ -89,6 +94,7 @@ def payment_method_resolution_job(spark, tables_dir: str) -> DataFrame:
 
 
 def item_category_lookup_job(spark, tables_dir: str) -> DataFrame:
+    """Menu category of every item line."""
     tables = Tables(spark, tables_dir)
     df = item_category(tables.order_items(), tables.dims)
     return df.select("export_file", "line_no", "group_id", "categoria")
@@ -116,6 +122,7 @@ def scan_insta_export(df: DataFrame) -> DataFrame:
 
 
 def export_scan_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-one export with declared columns, file and position kept and times parsed."""
     tables = Tables(spark, tables_dir)
     return scan_insta_export(spark.read.parquet(tables.path("insta_orders")))
 

@@ -137,15 +137,18 @@ def daily_summary_quero_job(spark, tables_dir: str) -> DataFrame:
 
 
 def hourly_order_matrix_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-one orders per day and hour of day as a day-by-hour table."""
     return hourly_order_matrix(Tables(spark, tables_dir).insta_orders())
 
 
 def weekday_calendar_job(spark, tables_dir: str) -> DataFrame:
+    """Every order day of both platforms with its Portuguese weekday name."""
     tables = Tables(spark, tables_dir)
     return weekday_calendar(tables.insta_orders(), tables.quero_orders())
 
 
 def rezone_timestamps_job(spark, tables_dir: str) -> DataFrame:
+    """Each order date read as GMT midnight and shown as Sao Paulo wall time."""
     return rezone_days(Tables(spark, tables_dir).insta_orders())
 
 
