@@ -18,11 +18,20 @@ from pyspark.sql import types as T
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of the rows of ``<name>.parquet`` files arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream of the rows of a table's Parquet files as they arrive.
+
+    When ``<folder>/<name>.parquet`` is a folder, its files are streamed;
+    otherwise files named ``<name>*.parquet`` landing in ``folder`` are.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    table_path = f"{folder.rstrip('/')}/{name}.parquet"
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(table_path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def run_until_caught_up(

@@ -91,3 +91,11 @@ def test_incremental_summary_equals_full_summary(spark, landing, scratch):
     # a restart finds nothing left to do and leaves the table as it was
     again = incremental.incremental_daily_summary_job(spark, landing, scratch, files_per_step=1).toPandas()
     assert_same_rows(again, got)
+
+
+def test_tables_stored_as_folders_stream_too(spark, sf0001, tmp_path, scratch):
+    folder = tmp_path / "landing"
+    spark.read.parquet(os.path.join(sf0001, "insta_orders.parquet")).repartition(3).write.parquet(
+        str(folder / "insta_orders.parquet"))
+    got = aggregates.streaming_hourly_order_counts_job(spark, str(folder), scratch).toPandas()
+    assert_same_rows(got, duck(sf0001, aggregates.STREAMING_HOURLY_ORDER_COUNTS_SQL))
