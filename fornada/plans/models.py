@@ -106,8 +106,8 @@ def cancellation_risk(raw: DataFrame, dims, cutoff: dt.date, end: dt.date, model
 
 
 def _last_month(df: DataFrame, day: str) -> tuple[dt.date, dt.date]:
-    """First day of the latest month in ``df`` and of the month after it."""
-    latest = df.agg(F.max(day)).first()[0]
+    """First day of the latest month in ``df`` and of the month after it (today's month when empty)."""
+    latest = df.agg(F.max(day)).first()[0] or dt.date.today()
     start = latest.replace(day=1)
     end = (start + dt.timedelta(days=32)).replace(day=1)
     return start, end

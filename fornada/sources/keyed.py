@@ -30,6 +30,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fornada.session import ensure_rdd_checkpoint_dir
 
@@ -53,10 +54,14 @@ class KeyedTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
-    def read(self) -> DataFrame | None:
-        """Current rows without the bookkeeping columns (None before the first merge)."""
+    def read(self, empty: T.StructType | None = None) -> DataFrame | None:
+        """Current rows without the bookkeeping columns.
+
+        Before the first merge: an empty DataFrame of schema ``empty``, or
+        None when no schema is given.
+        """
         if not self._exists():
-            return None
+            return None if empty is None else self.spark.createDataFrame([], empty)
         return self.spark.read.format(self.fmt).load(self.path).drop(BUCKET, BATCH)
 
     def _combine(self, union: DataFrame, combine) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fornada.feeds import INSTA
 from fornada.functions.money import MONEY
@@ -54,6 +55,13 @@ def upload_versions(stream: DataFrame) -> DataFrame:
              F.col("first.event_time").alias("event_time"), "deliveries")
 
 
+REVENUE_PARTS = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("plataforma", T.StringType()),
+     T.StructField("segmento", T.StringType()), T.StructField("orders", T.LongType())]
+    + [T.StructField(c, T.DecimalType(38, 6)) for c in ("revenue", "paid", "commission")]
+)
+
+
 def revenue_parts(orders: DataFrame) -> DataFrame:
     """Additive daily parts of consolidated orders per platform and channel."""
     return orders.groupBy(F.to_date("datahora").alias("day"), "plataforma", "segmento").agg(
@@ -81,18 +89,18 @@ def streaming_hourly_order_counts_job(spark: SparkSession, tables_dir: str, stat
     """Hourly valid-order counts after streaming every platform-one export row."""
     state = state_dir or fresh_folder(spark, "stream-hourly")
     table = KeyedTable(spark, f"{state}/table", ["hour_start"], buckets=16)
-    stream = stream_table(spark, tables_dir, "insta_orders", schemas.with_source(schemas.INSTA_ORDERS))
-    _stream_into(table, hourly_order_counts(stream), f"{state}/checkpoint")
-    return table.read().select("hour_start", "orders")
+    counts = hourly_order_counts(stream_table(spark, tables_dir, "insta_orders", schemas.with_source(schemas.INSTA_ORDERS)))
+    _stream_into(table, counts, f"{state}/checkpoint")
+    return table.read(counts.schema).select("hour_start", "orders")
 
 
 def upload_event_dedup_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """One record per uploaded object version after streaming every notification."""
     state = state_dir or fresh_folder(spark, "stream-uploads")
     table = KeyedTable(spark, f"{state}/table", ["name", "generation"], buckets=16)
-    stream = stream_table(spark, tables_dir, "upload_events", schemas.UPLOAD_EVENTS)
-    _stream_into(table, upload_versions(stream), f"{state}/checkpoint")
-    return table.read().select("name", "generation", "event_id", "event_time", "deliveries")
+    versions = upload_versions(stream_table(spark, tables_dir, "upload_events", schemas.UPLOAD_EVENTS))
+    _stream_into(table, versions, f"{state}/checkpoint")
+    return table.read(versions.schema).select("name", "generation", "event_id", "event_time", "deliveries")
 
 
 def streaming_daily_revenue_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -127,7 +135,7 @@ def streaming_daily_revenue_job(spark: SparkSession, tables_dir: str, state_dir:
         table.merge(revenue_parts(orders), batch_id, sums)
 
     run_until_caught_up(both, f"{state}/checkpoint", apply, "append")
-    return finish_revenue(table.read())
+    return finish_revenue(table.read(REVENUE_PARTS))
 
 
 # Valid platform-one rows per local clock hour.

@@ -78,7 +78,11 @@ class IncrementalSummary:
     def run(self, files_per_step: int = 50) -> DataFrame:
         while self.step(files_per_step):
             pass
-        return self.summary.read()
+        current = self.summary.read()
+        if current is None:
+            none = self.tables.insta_orders().filter(F.lit(False))
+            current = finish_summary(summary_parts(none, INSTA), INSTA)
+        return current
 
 
 def incremental_daily_summary_job(

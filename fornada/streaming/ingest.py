@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fornada.operators.joins import broadcast_if_bounded
 from fornada.plans.loads import conform_orders, enrich_addons, enrich_items
@@ -66,7 +67,8 @@ class Ingest:
     def result(self) -> DataFrame:
         loaded = reduce(DataFrame.unionByName, [w.ledger() for w in self.warehouse.values()])
         per_name = loaded.groupBy(F.col("source").alias("name")).agg(F.sum("rows").alias("rows_loaded"))
-        return self.objects.read().join(per_name, "name", "left").select(
+        objects = self.objects.read(T.StructType([T.StructField("name", T.StringType()), T.StructField("feed", T.StringType())]))
+        return objects.join(per_name, "name", "left").select(
             "name", "feed", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded")
         )
 

@@ -26,7 +26,7 @@ from fornada.plans.quality import upload_times
 from fornada.session import fresh_folder
 from fornada.sources import schemas
 from fornada.sources.keyed import KeyedTable
-from fornada.sources.schemas import CANONICAL_COLUMNS
+from fornada.sources.schemas import CANONICAL_COLUMNS, CANONICAL_ORDER
 from fornada.sources.tables import Tables
 from fornada.streaming.runtime import run_until_caught_up, stream_table
 
@@ -54,7 +54,8 @@ def consolidated_with_source(tables: Tables, insta: DataFrame, quero: DataFrame)
 
 
 def current_orders(table: KeyedTable) -> DataFrame:
-    return table.read().select(*CANONICAL_COLUMNS)
+    """The canonical columns of the current-order table (empty before the first merge)."""
+    return table.read(CANONICAL_ORDER).select(*CANONICAL_COLUMNS)
 
 
 def orders_warehouse_upsert_job(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

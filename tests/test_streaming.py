@@ -99,3 +99,18 @@ def test_tables_stored_as_folders_stream_too(spark, sf0001, tmp_path, scratch):
         str(folder / "insta_orders.parquet"))
     got = aggregates.streaming_hourly_order_counts_job(spark, str(folder), scratch).toPandas()
     assert_same_rows(got, duck(sf0001, aggregates.STREAMING_HOURLY_ORDER_COUNTS_SQL))
+
+
+def test_streams_over_empty_exports_give_empty_tables(spark, sf0001, tmp_path, scratch):
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    for name in TABLES:
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        if name in ("insta_orders", "quero_orders", "upload_events"):
+            df = df.filter("false")
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    assert aggregates.streaming_hourly_order_counts_job(spark, str(folder), os.path.join(scratch, "a")).count() == 0
+    assert aggregates.streaming_daily_revenue_job(spark, str(folder), os.path.join(scratch, "b")).count() == 0
+    assert upserts.streaming_orders_upsert_job(spark, str(folder), os.path.join(scratch, "c")).count() == 0
+    assert ingest.file_arrival_ingest_job(spark, str(folder), os.path.join(scratch, "d")).count() == 0
+    assert incremental.incremental_daily_summary_job(spark, str(folder), os.path.join(scratch, "e")).count() == 0
