@@ -41,6 +41,7 @@ JOBS = {
     "orders_warehouse_upsert": upserts.orders_warehouse_upsert_job,
     "daily_summary_insta": summaries.daily_summary_insta_job,
     "daily_summary_quero": summaries.daily_summary_quero_job,
+    "store_daily_summary": summaries.store_daily_summary_job,
     "hourly_order_matrix": summaries.hourly_order_matrix_job,
     "weekday_calendar": summaries.weekday_calendar_job,
     "rezone_timestamps": summaries.rezone_timestamps_job,
@@ -62,6 +63,7 @@ JOBS = {
     "cross_file_duplicate_orders": quality.cross_file_duplicate_orders_job,
     "cancellation_breakdown_daily": quality.cancellation_breakdown_daily_job,
     "delivery_delay_daily": quality.delivery_delay_daily_job,
+    "delivery_time_by_hour": quality.delivery_time_by_hour_job,
     "customer_order_stats": customers.customer_order_stats_job,
     "top_customers_monthly": customers.top_customers_monthly_job,
     "repeat_purchase_intervals": customers.repeat_purchase_intervals_job,

@@ -184,15 +184,38 @@ def cancellation_breakdown_daily_job(spark, tables_dir: str) -> DataFrame:
     )
 
 
-def delivery_delay_daily_job(spark, tables_dir: str) -> DataFrame:
-    """Daily count and share of platform-two deliveries later than promised, and the mean delay."""
-    raw = Tables(spark, tables_dir).quero_orders()
+def timed_deliveries(raw: DataFrame) -> DataFrame:
+    """Delivered platform-two delivery orders, first copy per export file, with both delivery times."""
     delivered = raw.filter(QUERO.valid() & (F.col("tipo_venda") == 2)).select(
-        "export_file", "pedidoId", "line_no", "created_only_date", "minutosEntrega", "previsaoMinutosEntrega"
+        "export_file", "pedidoId", "line_no", "created_only_date", "createdAt", "minutosEntrega",
+        "previsaoMinutosEntrega",
     )
-    deliveries = keep_first(delivered, ["export_file", "pedidoId"], ["line_no"]).filter(
+    return keep_first(delivered, ["export_file", "pedidoId"], ["line_no"]).filter(
         F.col("minutosEntrega").isNotNull() & F.col("previsaoMinutosEntrega").isNotNull()
     )
+
+
+def delivery_time_by_hour_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-two delivery minutes against promised minutes per weekday and hour, for staffing drivers."""
+    from fornada.functions.calendar import weekday_label
+
+    deliveries = timed_deliveries(Tables(spark, tables_dir).quero_orders()).withColumn(
+        "local_time", utc_iso_to_local("createdAt")
+    )
+    late = F.col("minutosEntrega") > F.col("previsaoMinutosEntrega")
+    return deliveries.groupBy(
+        weekday_label(F.to_date("local_time")).alias("weekday"), F.hour("local_time").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.avg(F.col("minutosEntrega").cast("double")).alias("mean_minutes"),
+        F.avg(F.col("previsaoMinutosEntrega").cast("double")).alias("mean_promised"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+def delivery_delay_daily_job(spark, tables_dir: str) -> DataFrame:
+    """Daily count and share of platform-two deliveries later than promised, and the mean delay."""
+    deliveries = timed_deliveries(Tables(spark, tables_dir).quero_orders())
     delay = F.col("minutosEntrega") - F.col("previsaoMinutosEntrega")
     return (
         deliveries.groupBy(parse_day("created_only_date").alias("day")).agg(
@@ -302,3 +325,16 @@ def _cross_file_sql() -> str:
 
 
 CROSS_FILE_DUPLICATE_ORDERS_SQL = _cross_file_sql()
+
+# Delivery punctuality per weekday and local hour of platform-two delivery orders.
+DELIVERY_TIME_BY_HOUR_SQL = """
+SELECT ['segunda', 'terça', 'quarta', 'quinta', 'sexta', 'sabado', 'domingo'][isodow(t)] AS weekday,
+       CAST(hour(t) AS INTEGER) AS hour, count(*) AS deliveries, avg(minutosEntrega) AS mean_minutes,
+       avg(previsaoMinutosEntrega) AS mean_promised,
+       count(*) FILTER (WHERE minutosEntrega > previsaoMinutosEntrega) / count(*) AS late_share
+FROM (SELECT *, timezone('America/Sao_Paulo', timezone('UTC',
+             strptime(regexp_replace(createdAt, '(\\.[0-9]*)?Z$', ''), '%Y-%m-%dT%H:%M:%S'))) AS t
+      FROM (SELECT *, row_number() OVER (PARTITION BY export_file, pedidoId ORDER BY line_no) AS rn
+            FROM quero_orders WHERE status = 'ENTREGUE' AND tipo_venda = 2) WHERE rn = 1)
+WHERE minutosEntrega IS NOT NULL AND previsaoMinutosEntrega IS NOT NULL GROUP BY 1, 2
+"""

@@ -65,8 +65,8 @@ def add_parts(parts: DataFrame, keys=("day",)) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
-def finish_summary(parts: DataFrame, feed: Feed) -> DataFrame:
-    """Report columns from one row of summed parts per day."""
+def finish_summary(parts: DataFrame, feed: Feed, keys=("day",)) -> DataFrame:
+    """Report columns from one row of summed parts per ``keys`` (which start with ``day``)."""
     money = ["vlr_total"] + [f"vlr_total_{s}" for s in feed.channels]
     daily = parts.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in money})
     metrics = {
@@ -79,7 +79,7 @@ def finish_summary(parts: DataFrame, feed: Feed) -> DataFrame:
     for suffix in feed.channels:
         metrics[f"ticket_medio_{suffix}"] = round_half_even(safe_ratio(f"vlr_total_{suffix}", f"qtd_pedidos_{suffix}"))
     daily = daily.withColumns(metrics)
-    return daily.select("day", "dia_semana", *summary_columns(feed))
+    return daily.select(*keys, "dia_semana", *summary_columns(feed))
 
 
 def summary_columns(feed: Feed) -> list[str]:
@@ -90,9 +90,10 @@ def summary_columns(feed: Feed) -> list[str]:
     return sorted(cols)
 
 
-def daily_summary(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row per order day of ``raw`` with the feed's summary columns."""
-    return finish_summary(summary_parts(raw, feed), feed).orderBy("day")
+def daily_summary(raw: DataFrame, feed: Feed, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order day (and per ``by`` columns) of ``raw`` with the feed's summary columns."""
+    keys = ("day", *by)
+    return finish_summary(summary_parts(raw, feed, keys), feed, keys).orderBy(*keys)
 
 
 def hourly_order_matrix(raw: DataFrame, feed: Feed = INSTA, time_text: str = "created_only_time") -> DataFrame:
@@ -136,6 +137,11 @@ def daily_summary_quero_job(spark, tables_dir: str) -> DataFrame:
     return daily_summary(Tables(spark, tables_dir).quero_orders(), QUERO)
 
 
+def store_daily_summary_job(spark, tables_dir: str) -> DataFrame:
+    """Platform-one daily summary per store, for chains with more than one store."""
+    return daily_summary(Tables(spark, tables_dir).insta_orders(), INSTA, by=("store_id",))
+
+
 def hourly_order_matrix_job(spark, tables_dir: str) -> DataFrame:
     """Platform-one orders per day and hour of day as a day-by-hour table."""
     return hourly_order_matrix(Tables(spark, tables_dir).insta_orders())
@@ -155,7 +161,7 @@ def rezone_timestamps_job(spark, tables_dir: str) -> DataFrame:
 _WEEKDAYS_SQL = "['segunda', 'terça', 'quarta', 'quinta', 'sexta', 'sabado', 'domingo']"
 
 
-def _summary_sql(table: str, feed: Feed, new_customer: str, retention_new: str) -> str:
+def _summary_sql(table: str, feed: Feed, new_customer: str, retention_new: str, by: str = "") -> str:
     oid, tot, cust, ch = feed.order_id, feed.total, feed.customer_id, feed.channel
     valid = "cancellation_code IS NULL" if feed is INSTA else "status = 'ENTREGUE'"
     chan_aggs, chan_cols = [], []
@@ -169,13 +175,13 @@ def _summary_sql(table: str, feed: Feed, new_customer: str, retention_new: str)
         chan_cols += [f"qtd_pedidos_{suffix}", f"CAST(vlr_total_{suffix} AS DOUBLE) AS vlr_total_{suffix}"]
     return f"""
 WITH a AS (
-  SELECT strptime(created_only_date, '%d/%m/%Y')::DATE AS day,
+  SELECT strptime(created_only_date, '%d/%m/%Y')::DATE AS day, {by + ',' if by else ''}
          count({oid}) AS qtd_pedidos, coalesce(sum(CAST({tot} AS DECIMAL(20, 6))), 0) AS vlr_total,
          count({cust}) FILTER (WHERE {new_customer}) AS qtd_novos_clientes,
          count({cust}) AS t, count({cust}) FILTER (WHERE {retention_new}) AS n,
          {", ".join(chan_aggs)}
-  FROM {table} WHERE created_only_date IS NOT NULL GROUP BY 1)
-SELECT day, {_WEEKDAYS_SQL}[isodow(day)] AS dia_semana, qtd_novos_clientes, qtd_pedidos,
+  FROM {table} WHERE created_only_date IS NOT NULL GROUP BY ALL)
+SELECT day, {by + ',' if by else ''} {_WEEKDAYS_SQL}[isodow(day)] AS dia_semana, qtd_novos_clientes, qtd_pedidos,
        CAST(vlr_total AS DOUBLE) AS vlr_total,
        CASE WHEN qtd_pedidos = 0 THEN 0.0 ELSE CAST(round_even(vlr_total / qtd_pedidos * 100, 0) / 100 AS DOUBLE) END AS ticket_medio,
        CASE WHEN t = 0 THEN 0.0 ELSE round_even((t - n) / t * 100 * 100, 0) / 100 END AS taxa_retencao,
@@ -193,6 +199,12 @@ DAILY_SUMMARY_QUERO_SQL = _summary_sql(
     "quero_orders", QUERO, "usuarioQtdPedidosEntreguesPlace = 0", "usuarioQtdPedidosEntreguesPlace = 1"
 )
 
+# Platform-one daily summary per store.
+STORE_DAILY_SUMMARY_SQL = _summary_sql(
+    "insta_orders", INSTA, "client_first_order = 1 AND delivery_method IS DISTINCT FROM 3", "client_first_order = 1",
+    by="store_id",
+)
+
 HOURLY_ORDER_MATRIX_SQL = (
     "SELECT strptime(created_only_date, '%d/%m/%Y')::DATE AS day, "
     + ", ".join(

@@ -34,6 +34,7 @@ CASES = {
     "feed_routing": (loads.feed_routing_job, loads.FEED_ROUTING_SQL, 1e-9),
     "daily_summary_insta": (summaries.daily_summary_insta_job, summaries.DAILY_SUMMARY_INSTA_SQL, 1e-9),
     "daily_summary_quero": (summaries.daily_summary_quero_job, summaries.DAILY_SUMMARY_QUERO_SQL, 1e-9),
+    "store_daily_summary": (summaries.store_daily_summary_job, summaries.STORE_DAILY_SUMMARY_SQL, 1e-9),
     "hourly_order_matrix": (summaries.hourly_order_matrix_job, summaries.HOURLY_ORDER_MATRIX_SQL, 1e-9),
     "weekday_calendar": (summaries.weekday_calendar_job, summaries.WEEKDAY_CALENDAR_SQL, 1e-9),
     "rezone_timestamps": (summaries.rezone_timestamps_job, summaries.REZONE_TIMESTAMPS_SQL, 1e-9),
@@ -54,6 +55,7 @@ CASES = {
     "cross_file_duplicate_orders": (quality.cross_file_duplicate_orders_job, quality.CROSS_FILE_DUPLICATE_ORDERS_SQL, 1e-9),
     "cancellation_breakdown_daily": (quality.cancellation_breakdown_daily_job, quality.CANCELLATION_BREAKDOWN_DAILY_SQL, 1e-6),
     "delivery_delay_daily": (quality.delivery_delay_daily_job, quality.DELIVERY_DELAY_DAILY_SQL, 1e-9),
+    "delivery_time_by_hour": (quality.delivery_time_by_hour_job, quality.DELIVERY_TIME_BY_HOUR_SQL, 1e-9),
     "customer_order_stats": (customers.customer_order_stats_job, customers.CUSTOMER_ORDER_STATS_SQL, 1e-6),
     "top_customers_monthly": (customers.top_customers_monthly_job, customers.TOP_CUSTOMERS_MONTHLY_SQL, 1e-6),
     "repeat_purchase_intervals": (customers.repeat_purchase_intervals_job, customers.REPEAT_PURCHASE_INTERVALS_SQL, 1e-6),
