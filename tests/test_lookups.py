@@ -70,3 +70,15 @@ def test_channel_lookup_counts_unmatched_codes(spark, sf0001):
     obs = Observation("unmatched")
     rows = channel_lookup(Tables(spark, sf0001), obs).collect()
     assert obs.get["unmatched_codes"] == sum(1 for r in rows if r.segmento == "")
+
+
+def test_consolidation_reads_only_the_columns_it_needs(spark, sf001):
+    from fornada.plans.consolidate import consolidate_insta
+    from fornada.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    plan = consolidate_insta(t.insta_orders(), t.dims)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "insta_orders.parquet" in line][0]
+    assert "PushedFilters: [IsNull(cancellation_code)]" in scan
+    for private in ("address", "observation", "pix_code", "driver_name"):
+        assert private not in scan
