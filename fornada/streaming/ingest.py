@@ -31,6 +31,11 @@ from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming.runtime import run_until_caught_up, stream_table
 
 
+# Up to this many export names per micro-batch are listed in the scan filters;
+# larger batches select their rows with a join instead.
+MAX_LISTED_NAMES = 10_000
+
+
 class Ingest:
     """Warehouse tables and the per-feed loads of one ingest state folder."""
 
@@ -44,11 +49,18 @@ class Ingest:
             "addons": WarehouseTable(spark, f"{state}/warehouse/addons"),
         }
 
-    def loads(self, names: DataFrame):
-        """(warehouse table, rows to append) for each feed, restricted to ``names``."""
+    def loads(self, names: DataFrame, listed: dict[str, list[str]] | None = None):
+        """(warehouse table, rows to append) for each feed, restricted to ``names``.
+
+        ``listed`` gives the names per feed when the batch is small enough to
+        list them; the filter is then pushed into the Parquet scans, so a
+        micro-batch reads only the row groups of its own exports.
+        """
         t, dims = self.tables, self.tables.dims
 
         def rows_of(raw, feed):
+            if listed is not None:
+                return raw.filter(F.col("export_file").isin(listed.get(feed, [])))
             return routing.rows_of_objects(raw, routing.objects_of_feed(names, feed))
 
         insta = consolidate_insta(rows_of(t.insta_orders(), "INSTADELIVERY"), dims, keep_source=True)
@@ -60,8 +72,14 @@ class Ingest:
     def apply(self, notifications: DataFrame, batch_id: int) -> None:
         names = notifications.select("name").distinct().withColumn("feed", routing.feed_of("name", routing.ALL_PREFIXES))
         self.objects.merge(names, batch_id, "replace")
-        names = broadcast_if_bounded(names)
-        for table, rows in self.loads(names):
+        routed = names.filter(F.col("feed").isNotNull())
+        few = routed.limit(MAX_LISTED_NAMES + 1).collect()
+        listed = None
+        if len(few) <= MAX_LISTED_NAMES:
+            listed = {}
+            for row in few:
+                listed.setdefault(row["feed"], []).append(row["name"])
+        for table, rows in self.loads(broadcast_if_bounded(routed), listed):
             self.warehouse[table].append(rows, "export_file", batch_id=f"b{batch_id}")
 
     def result(self) -> DataFrame:
