@@ -14,6 +14,7 @@ flavour set is bounded.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,12 +121,15 @@ def approx_top_flavours(addons: DataFrame, dims, share: float = 0.01) -> DataFra
 
     The flavour key domain is bounded by the flavour table, so each task's
     partial aggregate holds at most one counter per flavour: counting
-    exactly costs no more than a sketch and has no error. The total N is
-    taken over the aggregated counts, never over the lines.
+    exactly costs no more than a sketch and has no error. The counts are
+    kept for the threshold, and the total N (one number) is read from them.
     """
-    counts = flavoured_lines(addons, dims).groupBy("id_sabor").agg(F.count(F.lit(1)).alias("lines"))
-    total = F.sum("lines").over(Window.partitionBy())
-    return counts.withColumn("n", total).filter(F.col("lines") >= F.lit(share) * F.col("n")).select(
+    counts = (
+        flavoured_lines(addons, dims).groupBy("id_sabor").agg(F.count(F.lit(1)).alias("lines"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    return counts.filter(F.col("lines") >= F.lit(share * total)).select(
         "id_sabor", F.col("lines").cast("double").alias("lines_approx")
     )
 
