@@ -16,12 +16,33 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "fornada", conf: dict | None = None) -> SparkSession:
-    """Return a session with adaptive execution on; ``master`` is optional."""
+# Settings for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces towards ~256 MB each, input
+# splits of 256 MB, skewed shuffle partitions split at 5x the median (and
+# 512 MB), and broadcasts limited to sides adaptive execution measured small.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "fornada", conf: dict | None = None, large_cluster: bool = False
+) -> SparkSession:
+    """Return a session with adaptive execution on; ``master`` is optional.
+
+    ``large_cluster=True`` adds ``LARGE_CLUSTER_CONF``; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(LARGE_CLUSTER_CONF if large_cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
