@@ -102,6 +102,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", help="output format (parquet, orc, json, csv)")
     run.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
     run.add_argument("--master", help="Spark master, when not submitted with spark-submit")
+    run.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -112,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from fornada.session import build_session
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, large_cluster=args.large_cluster)
     result = JOBS[args.job](spark, args.tables)
     if args.output:
         writer = result.write.mode("errorifexists").format(args.format)
