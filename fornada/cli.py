@@ -68,6 +68,7 @@ JOBS = {
     "top_customers_monthly": customers.top_customers_monthly_job,
     "repeat_purchase_intervals": customers.repeat_purchase_intervals_job,
     "first_order_cohort_retention": customers.first_order_cohort_retention_job,
+    "customer_churn_flags": customers.customer_churn_flags_job,
     "customer_rfm_scores": customers.customer_rfm_scores_job,
     "customer_segments": customers.customer_segments_job,
     "customer_identity_resolution": customers.customer_identity_resolution_job,
@@ -79,6 +80,7 @@ JOBS = {
     "flavour_pairs": menu.flavour_pairs_job,
     "frequent_flavour_sets": menu.frequent_flavour_sets_job,
     "flavour_count_violations": menu.flavour_count_violations_job,
+    "addon_revenue_monthly": menu.addon_revenue_monthly_job,
     "approx_top_flavours": menu.approx_top_flavours_job,
     "cancellation_risk_model": models.cancellation_risk_model_job,
     "hourly_demand_forecast": models.hourly_demand_forecast_job,

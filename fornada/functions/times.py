@@ -66,6 +66,15 @@ def rezone(c, fmt: str, source_zone: str = "GMT", target_zone: str = LOCAL_ZONE)
     return F.convert_timezone(F.lit(source_zone), F.lit(target_zone), F.to_timestamp_ntz(_col(c), F.lit(fmt)))
 
 
+def local_literal(value) -> Column:
+    """A Python datetime as a local (``TIMESTAMP_NTZ``) literal, with no zone conversion.
+
+    ``F.lit`` of a datetime makes a zoned timestamp, which would shift by the
+    session time zone when compared with local times.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def hour_start(ts) -> Column:
     """Local timestamp truncated to its clock hour (no session-zone dependence)."""
     t = _col(ts)

@@ -134,6 +134,16 @@ def approx_top_flavours(addons: DataFrame, dims, share: float = 0.01) -> DataFra
     )
 
 
+def addon_revenue_monthly(addons: DataFrame, days: DataFrame, dims) -> DataFrame:
+    """Monthly add-on lines, quantity and revenue (quantity times price) per canonical flavour."""
+    lines = dated(flavoured_lines(addons, dims), days).withColumn("month", month_start("day"))
+    return lines.groupBy("month", "id_sabor").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.coalesce(exact_sum(F.col("quantity") * F.col("price")), F.lit(0.0)).alias("revenue"),
+    )
+
+
 def size_mix_daily_job(spark, tables_dir: str) -> DataFrame:
     """Item lines and quantities per order day and pizza size."""
     t = Tables(spark, tables_dir)
@@ -170,6 +180,12 @@ def flavour_count_violations_job(spark, tables_dir: str) -> DataFrame:
     return flavour_count_violations(t.order_addons(), t.dims)
 
 
+def addon_revenue_monthly_job(spark, tables_dir: str) -> DataFrame:
+    """Monthly add-on lines, quantity and revenue per canonical flavour."""
+    t = Tables(spark, tables_dir)
+    return addon_revenue_monthly(t.order_addons(), order_days(t.insta_orders()), t.dims)
+
+
 def approx_top_flavours_job(spark, tables_dir: str) -> DataFrame:
     """Flavours carrying at least 1% of flavoured add-on lines, with their line counts."""
     t = Tables(spark, tables_dir)
@@ -219,3 +235,8 @@ SELECT b.order_id, b.item_id, b.flavours, sz.num_sabores AS allowed FROM (
   SELECT order_id, item_id, count(DISTINCT id_sabor) AS flavours FROM fl GROUP BY 1, 2) b
 JOIN sz ON sz.item_id = b.item_id WHERE sz.num_sabores IS NOT NULL AND b.flavours > sz.num_sabores
 """
+ADDON_REVENUE_MONTHLY_SQL = f"""WITH {_ORDER_DAYS_SQL}
+SELECT CAST(date_trunc('month', od.day) AS DATE) AS month, fl.id_sabor, count(*) AS lines, sum(fl.quantity) AS quantity,
+       coalesce(CAST(sum(CAST(fl.quantity * fl.price AS DECIMAL(20, 6))) AS DOUBLE), 0) AS revenue
+FROM fl JOIN od ON od.order_id = fl.order_id GROUP BY 1, 2
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.feeds import INSTA
-from fornada.functions.times import hour_start, parse_day, parse_day_first
+from fornada.functions.times import hour_start, local_literal, parse_day, parse_day_first
 from fornada.operators.dedup import keep_first
 from fornada.session import fresh_folder
 from fornada.sources.tables import Tables
@@ -137,7 +137,7 @@ def hourly_counts(raw: DataFrame) -> DataFrame:
 def hour_calendar(spark, start: dt.datetime, hours: int) -> DataFrame:
     """Every clock hour from ``start``, ``hours`` of them."""
     return spark.range(hours).select(
-        (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_start")
+        (local_literal(start) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_start")
     )
 
 
@@ -161,8 +161,8 @@ def forecast_hourly_demand(
     recent_from = start - dt.timedelta(weeks=trend_weeks)
     earlier_from = recent_from - dt.timedelta(weeks=trend_weeks)
     sums = history.agg(
-        F.sum(F.when(F.col("hour_start") >= F.lit(recent_from), F.col("orders"))).alias("recent"),
-        F.sum(F.when((F.col("hour_start") >= F.lit(earlier_from)) & (F.col("hour_start") < F.lit(recent_from)),
+        F.sum(F.when(F.col("hour_start") >= local_literal(recent_from), F.col("orders"))).alias("recent"),
+        F.sum(F.when((F.col("hour_start") >= local_literal(earlier_from)) & (F.col("hour_start") < local_literal(recent_from)),
                      F.col("orders"))).alias("earlier"),
     ).first()
     growth = 1.0
@@ -171,7 +171,7 @@ def forecast_hourly_demand(
 
     centre = start - dt.timedelta(hours=window_hours / 2)
     hours = int((end - start).total_seconds() // 3600)
-    weeks_ahead = F.timestamp_diff("HOUR", F.lit(centre).cast("timestamp_ntz"), F.col("hour_start")) / F.lit(168.0)
+    weeks_ahead = F.timestamp_diff("HOUR", local_literal(centre), F.col("hour_start")) / F.lit(168.0)
     return (
         hour_calendar(spark, start, hours)
         .withColumn("weekday", F.weekday(F.to_date("hour_start")))
@@ -191,5 +191,5 @@ def hourly_demand_forecast_job(spark, tables_dir: str) -> DataFrame:
     raw = Tables(spark, tables_dir).insta_orders()
     start, end = _last_month(raw.select(parse_day("created_only_date").alias("d")), "d")
     start_ts = dt.datetime.combine(start, dt.time())
-    counts = hourly_counts(raw).filter(F.col("hour_start") < F.lit(start_ts).cast("timestamp_ntz"))
+    counts = hourly_counts(raw).filter(F.col("hour_start") < local_literal(start_ts))
     return forecast_hourly_demand(counts, start_ts, dt.datetime.combine(end, dt.time()))

@@ -60,12 +60,14 @@ CASES = {
     "top_customers_monthly": (customers.top_customers_monthly_job, customers.TOP_CUSTOMERS_MONTHLY_SQL, 1e-6),
     "repeat_purchase_intervals": (customers.repeat_purchase_intervals_job, customers.REPEAT_PURCHASE_INTERVALS_SQL, 1e-6),
     "first_order_cohort_retention": (customers.first_order_cohort_retention_job, customers.FIRST_ORDER_COHORT_RETENTION_SQL, 1e-9),
+    "customer_churn_flags": (customers.customer_churn_flags_job, customers.CUSTOMER_CHURN_FLAGS_SQL, 1e-6),
     "daily_distinct_customers": (customers.daily_distinct_customers_job, customers.DAILY_DISTINCT_CUSTOMERS_SQL, 1e-9),
     "size_mix_daily": (menu.size_mix_daily_job, menu.SIZE_MIX_DAILY_SQL, 1e-9),
     "menu_group_revenue": (menu.menu_group_revenue_job, menu.MENU_GROUP_REVENUE_SQL, 1e-6),
     "flavour_popularity_monthly": (menu.flavour_popularity_monthly_job, menu.FLAVOUR_POPULARITY_MONTHLY_SQL, 1e-9),
     "flavour_pairs": (menu.flavour_pairs_job, menu.FLAVOUR_PAIRS_SQL, 1e-9),
     "flavour_count_violations": (menu.flavour_count_violations_job, menu.FLAVOUR_COUNT_VIOLATIONS_SQL, 1e-9),
+    "addon_revenue_monthly": (menu.addon_revenue_monthly_job, menu.ADDON_REVENUE_MONTHLY_SQL, 1e-6),
 }
 
 
@@ -182,3 +184,21 @@ def test_forecast_beats_same_hour_last_week(spark, sf001):
     forecast["actual"] = forecast.hour_start.map(actual).fillna(0)
     forecast["naive"] = (forecast.hour_start - pd.Timedelta(days=7)).map(actual).fillna(0)
     assert (forecast.forecast - forecast.actual).abs().mean() <= (forecast.naive - forecast.actual).abs().mean()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [models.hourly_demand_forecast_job, customers.customer_rfm_scores_job, customers.customer_churn_flags_job],
+    ids=["forecast", "rfm", "churn"],
+)
+def test_time_based_reports_ignore_the_session_zone(spark, sf0001, job):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(job(spark, sf0001).toPandas())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for other in results[1:]:
+        assert_same_rows(other, results[0])
