@@ -1,7 +1,8 @@
 """File-arrival ingest: load each announced export exactly once as notifications stream in.
 
-Upload notifications are read as a stream. Every micro-batch routes the
-names it saw by prefix (orders of either platform, item lines, add-on
+Upload notifications are read as a stream. Every micro-batch records the
+names it saw (in a partition of its own, rewritten if the micro-batch is
+replayed), routes them by prefix (orders of either platform, item lines, add-on
 lines; anything else is recorded as skipped) and runs the matching load on
 the rows of those exports, appending to the warehouse order, item and
 add-on tables. ``WarehouseTable`` records every loaded export in its
@@ -25,7 +26,6 @@ from fornada.plans.loads import conform_orders, enrich_addons, enrich_items
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
 from fornada.session import fresh_folder
 from fornada.sources import routing, schemas
-from fornada.sources.keyed import KeyedTable
 from fornada.sources.tables import Tables
 from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming.runtime import run_until_caught_up, stream_table
@@ -42,7 +42,7 @@ class Ingest:
     def __init__(self, spark: SparkSession, tables: Tables, state: str):
         self.spark = spark
         self.tables = tables
-        self.objects = KeyedTable(spark, f"{state}/objects", ["name"], buckets=16)
+        self.objects_path = f"{state}/objects"
         self.warehouse = {
             "orders": WarehouseTable(spark, f"{state}/warehouse/orders"),
             "items": WarehouseTable(spark, f"{state}/warehouse/items"),
@@ -71,7 +71,11 @@ class Ingest:
 
     def apply(self, notifications: DataFrame, batch_id: int) -> None:
         names = notifications.select("name").distinct().withColumn("feed", routing.feed_of("name", routing.ALL_PREFIXES))
-        self.objects.merge(names, batch_id, "replace")
+        # names seen by this micro-batch; a replay rewrites the same partition
+        (
+            names.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.objects_path)
+        )
         routed = names.filter(F.col("feed").isNotNull())
         few = routed.limit(MAX_LISTED_NAMES + 1).collect()
         listed = None
@@ -85,7 +89,13 @@ class Ingest:
     def result(self) -> DataFrame:
         loaded = reduce(DataFrame.unionByName, [w.ledger() for w in self.warehouse.values()])
         per_name = loaded.groupBy(F.col("source").alias("name")).agg(F.sum("rows").alias("rows_loaded"))
-        objects = self.objects.read(T.StructType([T.StructField("name", T.StringType()), T.StructField("feed", T.StringType())]))
+        schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("feed", T.StringType())])
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.objects_path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath) and any(st.isDirectory() for st in fs.listStatus(hpath)):
+            objects = self.spark.read.parquet(self.objects_path).select("name", "feed").distinct()
+        else:
+            objects = self.spark.createDataFrame([], schema)
         return objects.join(per_name, "name", "left").select(
             "name", "feed", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded")
         )
