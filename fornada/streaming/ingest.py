@@ -15,6 +15,7 @@ appended (0 when skipped or empty).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,8 +84,13 @@ class Ingest:
             listed = {}
             for row in few:
                 listed.setdefault(row["feed"], []).append(row["name"])
-        for table, rows in self.loads(broadcast_if_bounded(routed), listed):
-            self.warehouse[table].append(rows, "export_file", batch_id=f"b{batch_id}")
+        # the three loads are independent; submitting them together lets their
+        # (often small) jobs share the executors
+        loads = list(self.loads(broadcast_if_bounded(routed), listed))
+        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+            done = [pool.submit(self.warehouse[t].append, rows, "export_file", f"b{batch_id}") for t, rows in loads]
+            for future in done:
+                future.result()
 
     def result(self) -> DataFrame:
         loaded = reduce(DataFrame.unionByName, [w.ledger() for w in self.warehouse.values()])
