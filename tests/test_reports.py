@@ -1,4 +1,4 @@
-"""Each report equals the reference SQL kept beside its code, over the small tables.
+"""Each report equals the SQL kept beside its code, over the small tables.
 
 Approximate and model outputs, which SQL cannot state, are checked against
 exact answers and quality bounds instead.
