@@ -44,13 +44,14 @@ def pair_counts(baskets: DataFrame, items_col: str, block_items: int = 2048, chu
                 domain, cols = np.unique(flat, return_inverse=True)
                 for i0 in range(0, len(domain), block_items):
                     for j0 in range(i0, len(domain), block_items):
-                        xi = np.zeros((len(chunk), min(block_items, len(domain) - i0)), dtype=np.int32)
-                        xj = np.zeros((len(chunk), min(block_items, len(domain) - j0)), dtype=np.int32)
+                        # float64 products go through BLAS and stay exact for counts below 2**53
+                        xi = np.zeros((len(chunk), min(block_items, len(domain) - i0)), dtype=np.float64)
+                        xj = np.zeros((len(chunk), min(block_items, len(domain) - j0)), dtype=np.float64)
                         in_i = (cols >= i0) & (cols < i0 + xi.shape[1])
                         in_j = (cols >= j0) & (cols < j0 + xj.shape[1])
                         xi[rows[in_i], cols[in_i] - i0] = 1
                         xj[rows[in_j], cols[in_j] - j0] = 1
-                        gram = xi.T @ xj
+                        gram = np.rint(xi.T @ xj).astype(np.int64)
                         a_idx, b_idx = np.nonzero(gram)
                         a_items, b_items = domain[a_idx + i0], domain[b_idx + j0]
                         upper = a_items < b_items
