@@ -95,29 +95,35 @@ class KeyedTable:
             upd.unpersist()
 
     def _merge(self, upd: DataFrame, batch: int, combine) -> None:
+        if not self._exists():
+            # a new table: nothing to combine with and nothing read from the target
+            self._write(self._combine(upd.withColumn(NEW, F.lit(1)), combine), upd, batch)
+            return
         touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
         if not touched:
             return
-        if self._exists():
-            current = self.spark.read.format(self.fmt).load(self.path).filter(F.col(BUCKET).isin(touched))
-            marks = current.groupBy(BUCKET).agg(F.max(BATCH).alias("mark"))
-            done = [r[BUCKET] for r in marks.filter(F.col("mark") >= batch).collect()]
-            touched = [b for b in touched if b not in done]
-            if not touched:
-                return
-            upd = upd.filter(F.col(BUCKET).isin(touched))
-            union = current.filter(F.col(BUCKET).isin(touched)).drop(BATCH).withColumn(NEW, F.lit(0)).unionByName(
-                upd.withColumn(NEW, F.lit(1)), allowMissingColumns=True
-            )
-        else:
-            union = upd.withColumn(NEW, F.lit(1))
-        merged = self._combine(union, combine)
+        current = self.spark.read.format(self.fmt).load(self.path).filter(F.col(BUCKET).isin(touched))
+        marks = current.groupBy(BUCKET).agg(F.max(BATCH).alias("mark"))
+        done = [r[BUCKET] for r in marks.filter(F.col("mark") >= batch).collect()]
+        touched = [b for b in touched if b not in done]
+        if not touched:
+            return
+        upd = upd.filter(F.col(BUCKET).isin(touched))
+        union = current.filter(F.col(BUCKET).isin(touched)).drop(BATCH).withColumn(NEW, F.lit(0)).unionByName(
+            upd.withColumn(NEW, F.lit(1)), allowMissingColumns=True
+        )
+        # materialised before the partitions it was read from are replaced
+        self._write(self._combine(union, combine), upd, batch, materialise=True)
+
+    def _write(self, merged: DataFrame, upd: DataFrame, batch: int, materialise: bool = False) -> None:
         # keep the stored types stable from one merge to the next
         types = {f.name: f.dataType for f in upd.schema.fields if f.name != BUCKET}
         merged = merged.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in merged.columns])
         if BUCKET not in merged.columns:
             merged = merged.withColumn(BUCKET, self._bucket())
-        merged = merged.drop(NEW).withColumn(BATCH, F.lit(batch).cast("long")).checkpoint()
+        merged = merged.drop(NEW).withColumn(BATCH, F.lit(batch).cast("long"))
+        if materialise:
+            merged = merged.checkpoint()
         (
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET).format(self.fmt).save(self.path)
