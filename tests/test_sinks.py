@@ -128,3 +128,12 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark, scratch):
     table.merge(spark.createDataFrame([("k1", 100)], "k string, n long"), 1, "replace")
     marks = spark.read.parquet(table.path).groupBy("__bucket").agg(F.max("__batch").alias("m")).collect()
     assert sorted(r.m for r in marks).count(1) == 1
+
+
+@pytest.mark.parametrize("fmt", ["orc", "json"])
+def test_append_once_in_other_formats(spark, scratch, fmt):
+    table = WarehouseTable(spark, os.path.join(scratch, f"wh-{fmt}"), fmt)
+    rows = spark.createDataFrame([("A", 1), ("B", 2)], "export_file string, v long")
+    table.append(rows, "export_file")
+    table.append(rows, "export_file")
+    assert sorted((r.export_file, r.v) for r in table.read().collect()) == [("A", 1), ("B", 2)]
