@@ -16,6 +16,7 @@ from fornada.feeds import INSTA, QUERO
 from fornada.functions.money import exact_sum
 from fornada.functions.times import hours_between, parse_day, parse_day_first, try_parse_day_first, utc_iso_to_local
 from fornada.operators.dedup import keep_first
+from fornada.operators.joins import broadcast_if_bounded
 from fornada.operators.lookups import lookup
 from fornada.plans.rows import order_codes
 from fornada.session import fresh_folder
@@ -131,6 +132,15 @@ def upload_times(events: DataFrame) -> DataFrame:
     return events.groupBy(F.col("name").alias("export_file")).agg(F.min("time_created").alias("uploaded_at"))
 
 
+def broadcast_upload_times(events: DataFrame) -> DataFrame:
+    """``upload_times``, broadcast when the number of objects is within the checked bound.
+
+    Joining export rows to a broadcast table leaves them where they are, so a
+    very large export is not gathered into one task by a join on its name.
+    """
+    return broadcast_if_bounded(upload_times(events))
+
+
 def late_export_rows_job(spark, tables_dir: str, max_lag_hours: float = 24.0) -> DataFrame:
     """Order rows uploaded more than ``max_lag_hours`` after the order was placed."""
     tables = Tables(spark, tables_dir)
@@ -142,7 +152,7 @@ def late_export_rows_job(spark, tables_dir: str, max_lag_hours: float = 24.0) ->
         F.lit(QUERO.name).alias("plataforma"), "export_file", "line_no", F.col("pedidoId").alias("order_id"),
         utc_iso_to_local("createdAt").alias("order_time"),
     )
-    rows = insta.unionByName(quero).join(upload_times(tables.upload_events()), "export_file")
+    rows = insta.unionByName(quero).join(broadcast_upload_times(tables.upload_events()), "export_file")
     return (
         rows.withColumn("lag_hours", hours_between("order_time", "uploaded_at"))
         .filter(F.col("lag_hours") > F.lit(max_lag_hours))

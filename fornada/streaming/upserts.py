@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
-from fornada.plans.quality import upload_times
+from fornada.plans.quality import broadcast_upload_times
 from fornada.session import fresh_folder
 from fornada.sources import schemas
 from fornada.sources.keyed import KeyedTable
@@ -36,7 +36,7 @@ _VALUES = [c for c in CANONICAL_COLUMNS if c not in KEYS]
 
 def tag_upload_time(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Consolidated rows (with ``export_file``) plus their file's upload time."""
-    return orders.join(upload_times(events), "export_file", "left")
+    return orders.join(broadcast_upload_times(events), "export_file", "left")
 
 
 def latest_per_key(df: DataFrame) -> DataFrame:
