@@ -202,3 +202,19 @@ def test_time_based_reports_ignore_the_session_zone(spark, sf0001, job):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for other in results[1:]:
         assert_same_rows(other, results[0])
+
+
+@pytest.mark.parametrize("name", ["consolidate_insta", "daily_summary_insta", "customer_order_stats", "flavour_pairs",
+                                  "revenue_rollup"])
+def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
+    job = CASES[name][0]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "7", "23"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(job(spark, sf0001).toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for other in results[1:]:
+        assert_same_rows(other, results[0], atol=0.0)
