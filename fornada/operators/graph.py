@@ -20,6 +20,7 @@ components if ``max_iterations`` is reached.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +56,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         neighbour = both_ways.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("label").alias("nbr"))
+        # used twice by the pointer-jumping self-join, so kept for the round
         step = labels.join(neighbour, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nbr"), F.col("label"))).alias("label")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"), F.coalesce(F.col("b.label"), F.col("a.label")).alias("label")
         ).checkpoint()
+        step.unpersist()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
