@@ -50,7 +50,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     spark = nodes.sparkSession
     ensure_rdd_checkpoint_dir(spark)
-    both_ways = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # read every round, so written once instead of recomputed from the input
+    both_ways = edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ).checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):
         neighbour = both_ways.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
