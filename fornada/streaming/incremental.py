@@ -18,6 +18,7 @@ daily summary over all rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +66,15 @@ class IncrementalSummary:
         top = self.processed().agg(F.max("step")).first()[0]
         step = 0 if top is None else int(top) + 1
         rows = self.tables.insta_orders().filter(F.col("export_file").isin(names))
-        new_parts = summary_parts(rows, INSTA)
-        self.parts.merge(new_parts, step, {c: "sum" for c in new_parts.columns if c != "day"})
-        touched = new_parts.select("day")
-        refreshed = finish_summary(self.parts.read().join(touched, "day", "left_semi"), INSTA)
-        self.summary.merge(refreshed, step, "replace")
+        # kept for the step: merged into the parts, then used to find the touched days
+        new_parts = summary_parts(rows, INSTA).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.parts.merge(new_parts, step, {c: "sum" for c in new_parts.columns if c != "day"})
+            touched = new_parts.select("day")
+            refreshed = finish_summary(self.parts.read().join(touched, "day", "left_semi"), INSTA)
+            self.summary.merge(refreshed, step, "replace")
+        finally:
+            new_parts.unpersist()
         self.spark.createDataFrame([(n, step) for n in names], PROCESSED).write.mode("append").parquet(
             f"{self.state}/processed"
         )
