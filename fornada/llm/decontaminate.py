@@ -14,7 +14,7 @@ ever paired up whole.
 Defined results: case is ignored and any white space equals a space. Null and
 empty texts match nothing, nor do benchmark items of fewer than ``q``
 characters or null items. Items longer than ``PASSAGE_CHARS`` are matched piece
-by piece, so that a part is found too. Repeated document rows each get their
+by piece, so that a part is found too if it holds a whole piece. Repeated document rows each get their
 matches; equal items are matched once and reported under each of their ids.
 """
 

@@ -74,7 +74,9 @@ def _summary(groups: DataFrame, prefixes: list[int], bits: int) -> list[tuple[in
 
 
 def shard_cuts(groups: DataFrame, shards: int = SHARDS) -> list[int]:
-    """First key beyond each shard but the last, for groups (key, size) with distinct 63-bit keys.
+    """First key of each shard but the first, for groups (key, size) with distinct 63-bit keys.
+
+    Shards that stay empty at the end have no cut.
 
     A range of several groups counts as one item at first. That gives a
     feasible capacity, and the best one lies between it and a simple lower
@@ -89,7 +91,7 @@ def shard_cuts(groups: DataFrame, shards: int = SHARDS) -> list[int]:
         open_ = _cut_ranges(parts, low, high, shards)
         if not open_:
             ends = fill_greedily(list(accumulate(sizes)), high, shards) or []
-            return [parts[end][0] if end < len(parts) else 1 << KEY_BITS for end in ends[:-1]]
+            return [parts[end][0] for end in ends[:-1] if end < len(parts)]
         finer = []
         for bits in {parts[i][1] for i in open_}:
             prefixes = [parts[i][0] >> (KEY_BITS - bits) for i in open_ if parts[i][1] == bits]

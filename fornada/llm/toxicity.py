@@ -223,7 +223,7 @@ def score_toxicity(docs: DataFrame, evidence: dict[str, float], curve: tuple[flo
         def run(batch):
             means = np.array([scorer.mean_evidence(text) for text in batch.column("text").to_pylist()], float)
             logits = curve[0] + curve[1] * _feature(means)
-            return {"doc_id": batch.column("doc_id"), "score": 1 / (1 + np.exp(-np.clip(logits, -700, 700)))}
+            return {"doc_id": batch.column("doc_id"), "score": np.exp(-np.logaddexp(0, -logits))}
 
         return run
 
