@@ -1,7 +1,8 @@
 """Tables with one row per key, updated in place bucket by bucket.
 
-Parquet has no ``MERGE``; this table gets the same effect at a cost
-proportional to the change, not to the table:
+Parquet has no ``MERGE``; this table gets the same effect by rewriting the
+buckets that a merge touches. It suits small tables of running aggregates: keys
+hash evenly, so a merge of many keys touches most buckets:
 
 * rows are partitioned by ``__bucket = pmod(hash(keys), buckets)``;
 * ``merge`` computes its updates once (kept in memory or on local disk

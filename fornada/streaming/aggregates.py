@@ -26,17 +26,17 @@ from pyspark.sql import types as T
 
 from fornada.feeds import INSTA
 from fornada.functions.money import MONEY
-
-# Stored type of running money sums.
-MONEY_TOTAL = "decimal(38,6)"
 from fornada.functions.times import hour_start, parse_day_first
-from fornada.plans.consolidate import consolidate_insta, consolidate_quero
+from fornada.plans.consolidate import CONSOLIDATED_ORDERS_SQL, consolidate_insta, consolidate_quero
 from fornada.session import fresh_folder
-from fornada.sources import routing, schemas
+from fornada.sources import schemas
 from fornada.sources.keyed import KeyedTable
 from fornada.sources.tables import Tables
 from fornada.streaming.runtime import run_until_caught_up, stream_table
 
+# Stored type of running money sums.
+MONEY_TOTAL = "decimal(38,6)"
+
 
 def hourly_order_counts(stream: DataFrame) -> DataFrame:
     """Streaming count of valid platform-one rows per local clock hour."""
@@ -104,18 +104,12 @@ def upload_event_dedup_job(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def streaming_daily_revenue_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Daily revenue per platform and channel after streaming both order exports.
-
-    Only exports that were announced are counted, as in the order load.
-    """
+    """Daily revenue per platform and channel after streaming both order exports, announced or not."""
     state = state_dir or fresh_folder(spark, "stream-revenue")
     tables = Tables(spark, tables_dir)
     dims = tables.dims
-    routed = routing.routed_names(tables.upload_events())
     table = KeyedTable(spark, f"{state}/table", ["day", "plataforma", "segmento"], buckets=16)
     sums = {c: "sum" for c in ("orders", "revenue", "paid", "commission")}
-    insta_names = routing.objects_of_feed(routed, "INSTADELIVERY")
-    quero_names = routing.objects_of_feed(routed, "QUERODELIVERY")
     insta_cols = schemas.with_source(schemas.INSTA_ORDERS).fieldNames()
     quero_cols = schemas.with_source(schemas.QUERO_ORDERS).fieldNames()
     # one query over both exports, so one micro-batch id guards each merge
@@ -129,8 +123,8 @@ def streaming_daily_revenue_job(spark: SparkSession, tables_dir: str, state_dir:
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        insta = routing.rows_of_objects(batch.filter(F.col("__feed") == "INSTADELIVERY").select(*insta_cols), insta_names)
-        quero = routing.rows_of_objects(batch.filter(F.col("__feed") == "QUERODELIVERY").select(*quero_cols), quero_names)
+        insta = batch.filter(F.col("__feed") == "INSTADELIVERY").select(*insta_cols)
+        quero = batch.filter(F.col("__feed") == "QUERODELIVERY").select(*quero_cols)
         orders = consolidate_insta(insta, dims).unionByName(consolidate_quero(quero, dims))
         table.merge(revenue_parts(orders), batch_id, sums)
 
@@ -143,6 +137,12 @@ STREAMING_HOURLY_ORDER_COUNTS_SQL = """
 SELECT date_trunc('hour', strptime(created_date, '%d/%m/%Y %H:%M:%S')) AS hour_start, count(*) AS orders
 FROM insta_orders WHERE cancellation_code IS NULL GROUP BY 1
 """
+# Daily revenue per platform and channel over all consolidated orders.
+STREAMING_DAILY_REVENUE_SQL = f"""
+SELECT CAST(datahora AS DATE) AS day, plataforma, segmento, count(*) AS orders, coalesce(sum(total), 0) AS revenue,
+       coalesce(sum(total_pago_cliente), 0) AS paid, coalesce(sum(taxa_plataforma), 0) AS commission
+FROM ({CONSOLIDATED_ORDERS_SQL}) GROUP BY ALL
+"""
 # First notification and delivery count per object version.
 UPLOAD_EVENT_DEDUP_SQL = """
 SELECT name, generation, arg_min(event_id, (event_time, event_id)) AS event_id, min(event_time) AS event_time,

@@ -1,25 +1,25 @@
 """Incremental daily summary: refresh only the days new export files touch.
 
-Export files are processed in upload order (files never announced last),
-a bounded number per step. For each step:
+Export files are processed in upload order (files never announced last), a
+bounded number per step. A run first plans its steps: it lists the files that no
+earlier run planned, once, and records which step takes each. Then for each step:
 
 1. the additive summary parts (counts and exact sums) of the step's rows
    are added, per day, to the stored parts;
 2. the report rows of the days the step touched are recomputed from the
    stored parts and replace the old rows; other days keep theirs;
-3. the step's files are recorded as processed.
+3. the step is recorded as done.
 
-Step numbers come from the processed-file record, so a step interrupted
-before step 3 runs again with the same number, and the per-bucket batch
-marks of ``KeyedTable`` keep it from being added twice. A restart resumes
-with the next unprocessed file. After all files the table equals the
-daily summary over all rows.
+A step interrupted before it was done runs again with the same number and
+exactly the planned files, whatever has landed since; the per-bucket batch
+marks of ``KeyedTable`` keep its rows from being added twice. After all files
+the table equals the daily summary over all rows.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,8 @@ from fornada.session import fresh_folder
 from fornada.sources.keyed import KeyedTable
 from fornada.sources.tables import Tables
 
-PROCESSED = T.StructType([T.StructField("export_file", T.StringType()), T.StructField("step", T.LongType())])
+PLANNED = T.StructType([T.StructField("export_file", T.StringType()), T.StructField("step", T.LongType())])
+DONE = T.StructType([T.StructField("step", T.LongType())])
 
 
 class IncrementalSummary:
@@ -41,30 +42,31 @@ class IncrementalSummary:
         self.parts = KeyedTable(spark, f"{state}/parts", ["day"], buckets)
         self.summary = KeyedTable(spark, f"{state}/summary", ["day"], buckets)
 
-    def processed(self) -> DataFrame:
-        path = f"{self.state}/processed"
+    def _records(self, name: str, schema: T.StructType) -> DataFrame:
+        path = f"{self.state}/{name}"
         hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath):
-            return self.spark.read.schema(PROCESSED).parquet(path)
-        return self.spark.createDataFrame([], PROCESSED)
+        return self.spark.read.schema(schema).parquet(path) if fs.exists(hpath) else self.spark.createDataFrame([], schema)
 
-    def pending(self) -> DataFrame:
-        """Unprocessed export files in upload order."""
-        files = self.tables.insta_orders().select("export_file").filter(F.col("export_file").isNotNull()).distinct()
-        return (
-            files.join(self.processed().select("export_file"), "export_file", "left_anti")
+    def plan(self, files_per_step: int) -> None:
+        """Give every file not planned yet a step, in upload order, and record all of them at once."""
+        planned = self._records("planned", PLANNED)
+        top = planned.agg(F.max("step")).first()[0]
+        files = (
+            self.tables.insta_orders().select("export_file").filter(F.col("export_file").isNotNull()).distinct()
+            .join(planned, "export_file", "left_anti")
             .join(upload_times(self.tables.upload_events()), "export_file", "left")
-            .orderBy(F.col("uploaded_at").asc_nulls_last(), F.col("export_file"))
         )
+        # only names are ranked: one row for each export file
+        order = Window.orderBy(F.col("uploaded_at").asc_nulls_last(), F.col("export_file"))
+        step = F.floor((F.row_number().over(order) - 1) / files_per_step) + F.lit(0 if top is None else top + 1)
+        found = files.select("export_file", step.alias("step")).coalesce(1)
+        found.write.mode("append").parquet(f"{self.state}/planned")
 
-    def step(self, files_per_step: int) -> bool:
-        """Process the next files; False when none are left."""
-        names = [r["export_file"] for r in self.pending().limit(files_per_step).select("export_file").collect()]
-        if not names:
-            return False
-        top = self.processed().agg(F.max("step")).first()[0]
-        step = 0 if top is None else int(top) + 1
+    def step(self, step: int) -> None:
+        """Add the rows of one planned step's files to the summary."""
+        planned = self._records("planned", PLANNED).filter(F.col("step") == step).select("export_file")
+        names = [row.export_file for row in planned.collect()]
         rows = self.tables.insta_orders().filter(F.col("export_file").isin(names))
         # kept for the step: merged into the parts, then used to find the touched days
         new_parts = summary_parts(rows, INSTA).persist(StorageLevel.MEMORY_AND_DISK)
@@ -75,14 +77,14 @@ class IncrementalSummary:
             self.summary.merge(refreshed, step, "replace")
         finally:
             new_parts.unpersist()
-        self.spark.createDataFrame([(n, step) for n in names], PROCESSED).write.mode("append").parquet(
-            f"{self.state}/processed"
-        )
-        return True
+        self.spark.createDataFrame([(step,)], DONE).write.mode("append").parquet(f"{self.state}/done")
 
     def run(self, files_per_step: int = 50) -> DataFrame:
-        while self.step(files_per_step):
-            pass
+        self.plan(files_per_step)
+        steps = self._records("planned", PLANNED).select("step").distinct()
+        open_ = steps.join(self._records("done", DONE), "step", "left_anti")
+        for row in sorted(open_.collect()):
+            self.step(row.step)
         current = self.summary.read()
         if current is None:
             none = self.tables.insta_orders().filter(F.lit(False))

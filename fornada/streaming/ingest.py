@@ -2,12 +2,14 @@
 
 Upload notifications are read as a stream. Every micro-batch records the
 names it saw (in a partition of its own, rewritten if the micro-batch is
-replayed), routes them by prefix (orders of either platform, item lines, add-on
-lines; anything else is recorded as skipped) and runs the matching load on
-the rows of those exports, appending to the warehouse order, item and
-add-on tables. ``WarehouseTable`` records every loaded export in its
-ledger, so a name announced again, with a new generation or in a replayed
-micro-batch, loads nothing more; a late export is loaded like any other.
+replayed) with the feed their prefix gives: orders of either platform, item
+lines, add-on lines, or none. Then every recorded name that the warehouse
+tables have not loaded yet is tried: its rows go through the matching load
+into the order, item and add-on tables. ``WarehouseTable`` records each
+loaded export in its ledger, so a name announced again, with a new generation
+or in a replayed micro-batch, loads nothing more. An export that lands after
+its notification stays on the list and is loaded by the next micro-batch or
+run.
 
 The result lists every announced name with its feed and the rows its load
 appended (0 when skipped or empty).
@@ -32,9 +34,7 @@ from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming.runtime import run_until_caught_up, stream_table
 
 
-# Up to this many export names per micro-batch are listed in the scan filters;
-# larger batches select their rows with a join instead.
-MAX_LISTED_NAMES = 10_000
+OBJECTS = T.StructType([T.StructField("name", T.StringType()), T.StructField("feed", T.StringType())])
 
 
 class Ingest:
@@ -49,26 +49,50 @@ class Ingest:
             "items": WarehouseTable(spark, f"{state}/warehouse/items"),
             "addons": WarehouseTable(spark, f"{state}/warehouse/addons"),
         }
+        self.batches = 0
 
-    def loads(self, names: DataFrame, listed: dict[str, list[str]] | None = None):
-        """(warehouse table, rows to append) for each feed, restricted to ``names``.
+    def objects(self) -> DataFrame:
+        """Every announced name with its feed, null where no job loads it."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.objects_path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath) and any(st.isDirectory() for st in fs.listStatus(hpath)):
+            return self.spark.read.parquet(self.objects_path).select("name", "feed").distinct()
+        return self.spark.createDataFrame([], OBJECTS)
 
-        ``listed`` gives the names per feed when the batch is small enough to
-        list them; the filter is then pushed into the Parquet scans, so a
-        micro-batch reads only the row groups of its own exports.
-        """
+    def ledger(self) -> DataFrame:
+        """Ledger rows of the three warehouse tables."""
+        return reduce(DataFrame.unionByName, [w.ledger() for w in self.warehouse.values()])
+
+    def loads(self, names: DataFrame, feeds: set[str]):
+        """(warehouse table, rows to append) for the feeds among ``names``; other tables are not read."""
         t, dims = self.tables, self.tables.dims
 
         def rows_of(raw, feed):
-            if listed is not None:
-                return raw.filter(F.col("export_file").isin(listed.get(feed, [])))
             return routing.rows_of_objects(raw, routing.objects_of_feed(names, feed))
 
-        insta = consolidate_insta(rows_of(t.insta_orders(), "INSTADELIVERY"), dims, keep_source=True)
-        quero = consolidate_quero(rows_of(t.quero_orders(), "QUERODELIVERY"), dims, keep_source=True)
-        yield "orders", conform_orders(insta.unionByName(quero)).drop("line_no")
-        yield "items", enrich_items(rows_of(t.order_items(), "ITENS"), dims)
-        yield "addons", enrich_addons(rows_of(t.order_addons(), "COMPLEMENTOS"), dims)
+        orders = []
+        if "INSTADELIVERY" in feeds:
+            orders.append(consolidate_insta(rows_of(t.insta_orders(), "INSTADELIVERY"), dims, keep_source=True))
+        if "QUERODELIVERY" in feeds:
+            orders.append(consolidate_quero(rows_of(t.quero_orders(), "QUERODELIVERY"), dims, keep_source=True))
+        if orders:
+            yield "orders", conform_orders(reduce(DataFrame.unionByName, orders)).drop("line_no")
+        if "ITENS" in feeds:
+            yield "items", enrich_items(rows_of(t.order_items(), "ITENS"), dims)
+        if "COMPLEMENTOS" in feeds:
+            yield "addons", enrich_addons(rows_of(t.order_addons(), "COMPLEMENTOS"), dims)
+
+    def load_missing(self) -> None:
+        """Load every announced export that no warehouse table holds yet and whose rows have landed."""
+        loaded = self.ledger().select(F.col("source").alias("name"))
+        names = self.objects().filter(F.col("feed").isNotNull()).join(loaded, "name", "left_anti")
+        feeds = {row.feed for row in names.select("feed").distinct().collect()}
+        # the loads are independent; submitting them together lets their
+        # (often small) jobs share the executors
+        loads = list(self.loads(broadcast_if_bounded(names), feeds)) if feeds else []
+        with ThreadPoolExecutor(max_workers=max(1, len(loads))) as pool:
+            for future in [pool.submit(self.warehouse[t].append, rows, "export_file") for t, rows in loads]:
+                future.result()
 
     def apply(self, notifications: DataFrame, batch_id: int) -> None:
         names = notifications.select("name").distinct().withColumn("feed", routing.feed_of("name", routing.ALL_PREFIXES))
@@ -77,32 +101,12 @@ class Ingest:
             names.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.objects_path)
         )
-        routed = names.filter(F.col("feed").isNotNull())
-        few = routed.limit(MAX_LISTED_NAMES + 1).collect()
-        listed = None
-        if len(few) <= MAX_LISTED_NAMES:
-            listed = {}
-            for row in few:
-                listed.setdefault(row["feed"], []).append(row["name"])
-        # the three loads are independent; submitting them together lets their
-        # (often small) jobs share the executors
-        loads = list(self.loads(broadcast_if_bounded(routed), listed))
-        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-            done = [pool.submit(self.warehouse[t].append, rows, "export_file", f"b{batch_id}") for t, rows in loads]
-            for future in done:
-                future.result()
+        self.load_missing()
+        self.batches += 1
 
     def result(self) -> DataFrame:
-        loaded = reduce(DataFrame.unionByName, [w.ledger() for w in self.warehouse.values()])
-        per_name = loaded.groupBy(F.col("source").alias("name")).agg(F.sum("rows").alias("rows_loaded"))
-        schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("feed", T.StringType())])
-        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.objects_path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath) and any(st.isDirectory() for st in fs.listStatus(hpath)):
-            objects = self.spark.read.parquet(self.objects_path).select("name", "feed").distinct()
-        else:
-            objects = self.spark.createDataFrame([], schema)
-        return objects.join(per_name, "name", "left").select(
+        per_name = self.ledger().groupBy(F.col("source").alias("name")).agg(F.sum("rows").alias("rows_loaded"))
+        return self.objects().join(per_name, "name", "left").select(
             "name", "feed", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded")
         )
 
@@ -113,6 +117,9 @@ def file_arrival_ingest_job(spark: SparkSession, tables_dir: str, state_dir: str
     ingest = Ingest(spark, Tables(spark, tables_dir), state)
     notifications = stream_table(spark, tables_dir, "upload_events", schemas.UPLOAD_EVENTS)
     run_until_caught_up(notifications, f"{state}/checkpoint", ingest.apply, "append")
+    if not ingest.batches:
+        # no new notification, but exports announced earlier may have landed since
+        ingest.load_missing()
     return ingest.result()
 
 

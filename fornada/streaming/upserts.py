@@ -1,36 +1,35 @@
 """Current-order table: one row per (platform, order id), latest export winning.
 
-Each export is consolidated as usual and every row is tagged with its
-export file and that file's upload time (the earliest creation time of its
-name among the upload notifications). When an order appears in several
-exports, the row from the file uploaded last wins; equal times go to the
-greater file name, and files never announced rank below all others. The
-choice is a maximum, so merging the same files again, in any order or in
-any batches, leaves the same table.
-
-The batch job merges everything at once; the streaming job merges each
-micro-batch of newly landed exports into the same kind of table. Both use
-``KeyedTable``, which rewrites only the buckets of the orders a batch
-touches. Picking the latest row is an aggregation (``max`` of a struct)
-with a partial phase, so a hot key such as the empty order id does not
-gather all its rows in one task.
+Each export is consolidated as usual and its rows are appended, tagged with
+their export file; a batch writes its own rows and nothing else. Which row of an
+order is current is decided on reading: when an order appears in several
+exports, the row from the file uploaded last wins, by the earliest creation time
+of the file's name among the upload notifications known by then. Equal times go
+to the greater file name, and files never announced rank below all others. So
+neither the order of the batches nor a late notification matters.
+
+``compact`` drops rows that can no longer win. Picking the latest row is an
+aggregation (``max`` of a struct) with a partial phase, so a hot key such as the
+empty order id does not gather all its rows in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
 from fornada.plans.quality import broadcast_upload_times
 from fornada.session import fresh_folder
 from fornada.sources import schemas
-from fornada.sources.keyed import KeyedTable
 from fornada.sources.schemas import CANONICAL_COLUMNS, CANONICAL_ORDER
 from fornada.sources.tables import Tables
+from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming.runtime import run_until_caught_up, stream_table
 
 KEYS = ["plataforma", "pedidoId"]
+STORED = T.StructType([*CANONICAL_ORDER.fields, T.StructField("export_file", T.StringType())])
 _VALUES = [c for c in CANONICAL_COLUMNS if c not in KEYS]
 
 
@@ -50,28 +49,44 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 def consolidated_with_source(tables: Tables, insta: DataFrame, quero: DataFrame) -> DataFrame:
     dims = tables.dims
     rows = consolidate_insta(insta, dims, keep_source=True).unionByName(consolidate_quero(quero, dims, keep_source=True))
-    return tag_upload_time(rows.drop("line_no"), tables.upload_events())
+    return rows.drop("line_no")
 
 
-def current_orders(table: KeyedTable) -> DataFrame:
-    """The canonical columns of the current-order table (empty before the first merge)."""
-    return table.read(CANONICAL_ORDER).select(*CANONICAL_COLUMNS)
+def current_orders(table: WarehouseTable, tables: Tables) -> DataFrame:
+    """The current row of every order (none before the first append)."""
+    rows = table.read(STORED).select(*CANONICAL_COLUMNS, "export_file")
+    return latest_per_key(tag_upload_time(rows, tables.upload_events())).select(*CANONICAL_COLUMNS)
+
+
+def compact(table: WarehouseTable, tables: Tables) -> None:
+    """Rewrite the table without rows that a later announced export has replaced.
+
+    Rows of files not announced yet all stay: their notification may still
+    come and make them current.
+    """
+
+    def change(rows: DataFrame) -> DataFrame:
+        tagged = tag_upload_time(rows, tables.upload_events())
+        latest = latest_per_key(tagged.filter(F.col("uploaded_at").isNotNull()))
+        kept = latest.unionByName(tagged.filter(F.col("uploaded_at").isNull()).select(*latest.columns))
+        return kept.select(*STORED.fieldNames())
+
+    table.rewrite(change)
 
 
 def orders_warehouse_upsert_job(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge every export of ``tables_dir`` into the current-order table; returns the table."""
+    """Append every new export of ``tables_dir`` to the current-order table; returns its current rows."""
     tables = Tables(spark, tables_dir)
-    table = KeyedTable(spark, f"{warehouse_dir or fresh_folder(spark, 'warehouse')}/current_orders", KEYS)
-    rows = consolidated_with_source(tables, tables.insta_orders(), tables.quero_orders())
-    table.merge(latest_per_key(rows), None, lambda union: latest_per_key(union.drop("__new")))
-    return current_orders(table)
+    table = WarehouseTable(spark, f"{warehouse_dir or fresh_folder(spark, 'warehouse')}/current_orders")
+    table.append(consolidated_with_source(tables, tables.insta_orders(), tables.quero_orders()), "export_file")
+    return current_orders(table, tables)
 
 
 def streaming_orders_upsert_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream both order exports into the current-order table, one merge per micro-batch."""
+    """Stream both order exports into the current-order table, one append per micro-batch."""
     tables = Tables(spark, tables_dir)
     state = state_dir or fresh_folder(spark, "stream-upsert")
-    table = KeyedTable(spark, f"{state}/current_orders", KEYS)
+    table = WarehouseTable(spark, f"{state}/current_orders")
     insta_cols = schemas.with_source(schemas.INSTA_ORDERS).fieldNames()
     quero_cols = schemas.with_source(schemas.QUERO_ORDERS).fieldNames()
     both = stream_table(spark, tables_dir, "insta_orders", schemas.with_source(schemas.INSTA_ORDERS)).withColumn(
@@ -87,10 +102,11 @@ def streaming_orders_upsert_job(spark: SparkSession, tables_dir: str, state_dir:
         insta = batch.filter(F.col("__feed") == "INSTADELIVERY").select(*insta_cols)
         quero = batch.filter(F.col("__feed") == "QUERODELIVERY").select(*quero_cols)
         rows = consolidated_with_source(tables, insta, quero)
-        table.merge(latest_per_key(rows), batch_id, lambda union: latest_per_key(union.drop("__new")))
+        # the micro-batch is the unit that a replay repeats
+        table.append(rows.withColumn("micro_batch", F.lit(str(batch_id))), "micro_batch")
 
     run_until_caught_up(both, f"{state}/checkpoint", apply, "append")
-    return current_orders(table)
+    return current_orders(table, tables)
 
 
 def _upsert_sql() -> str:
