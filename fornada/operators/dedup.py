@@ -5,30 +5,21 @@ order column. Unlike ``dropDuplicates`` (which keeps an arbitrary row), the
 result does not depend on partitioning. Null keys form one group, as in a
 SQL ``GROUP BY``.
 
-It is written as an aggregation, ``min`` of a struct that starts with the
-order columns, rather than a ranking window: every task first reduces its
-own rows to one per key (partial aggregation), so a key with a huge number
-of copies, or a huge export in which many rows share a null id, never sends
-all its rows to one task. One shuffle on the key carries at most one row
-per key and task.
+It is a ranking window of which only the first row is kept. Spark limits each
+task to one row per key before the shuffle, so a key with a huge number of
+copies, or a huge export in which many rows share a null id, never sends all
+its rows to one task. Columns that nobody reads later are not read at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the one with the smallest ``order`` values (nulls last)."""
-    keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    fields = (
-        [F.col(c).isNull().alias(f"__null_{i}") for i, c in enumerate(order)]
-        + [F.col(c) for c in order]
-        + [F.col(c) for c in rest]
-    )
-    first = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"__first.{c}").alias(c) for c in df.columns])
+    ranked = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("__rank", F.row_number().over(ranked)).filter("__rank = 1").drop("__rank")

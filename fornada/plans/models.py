@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fornada.feeds import INSTA
 from fornada.functions.times import hour_start, local_literal, parse_day, parse_day_first
 from fornada.operators.dedup import keep_first
-from fornada.session import fresh_folder
+from fornada.session import ensure_rdd_checkpoint_dir, fresh_folder
 from fornada.sources.tables import Tables
 
 # ---------------------------------------------------------------- risk model
@@ -98,7 +98,9 @@ def cancellation_risk(raw: DataFrame, dims, cutoff: dt.date, end: dt.date, model
     exist yet), and score units in [cutoff, end) with the saved model."""
     from pyspark.ml import PipelineModel
 
-    features = risk_features(order_units(raw), dims)
+    ensure_rdd_checkpoint_dir(raw.sparkSession)
+    # written once: each fitting stage and the scoring read them
+    features = risk_features(order_units(raw), dims).checkpoint()
     train = features.filter(F.col("order_day") < F.lit(cutoff))
     fit_risk_model(train).write().save(model_path)
     scoring = features.filter((F.col("order_day") >= F.lit(cutoff)) & (F.col("order_day") < F.lit(end)))

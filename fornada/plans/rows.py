@@ -8,7 +8,9 @@ checked, one-row-per-key tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.feeds import INSTA, QUERO
@@ -20,6 +22,8 @@ from fornada.sources import schemas
 from fornada.sources.dimensions import KEYS
 from fornada.sources.tables import Tables, check_layout
 
+log = logging.getLogger(__name__)
+
 
 def valid_orders_insta_job(spark, tables_dir: str) -> DataFrame:
     """Platform-one rows without a cancellation code, all columns."""
@@ -73,17 +77,18 @@ def order_codes(tables: Tables) -> DataFrame:
     return insta.unionByName(quero)
 
 
-def channel_lookup(tables: Tables, observation: Observation | None = None) -> DataFrame:
-    """Channel name of every order row; an observation counts unmatched codes."""
+def channel_lookup(tables: Tables) -> DataFrame:
+    """Channel name of every order row; the number of rows without one is logged."""
     df = channel_name(order_codes(tables).drop("codigo"), F.col("code"), tables.dims)
-    if observation is not None:
-        df = df.observe(observation, F.count(F.when(F.col("segmento") == F.lit(""), 1)).alias("unmatched_codes"))
+    unmatched = df.filter(F.col("segmento") == F.lit("")).count()
+    if unmatched:
+        log.warning("%d order rows have a channel code without a name", unmatched)
     return df.select("plataforma", "export_file", "line_no", "code", "segmento")
 
 
 def channel_lookup_job(spark, tables_dir: str) -> DataFrame:
     """Sales channel name of every order row of both platforms (unmatched codes counted)."""
-    return channel_lookup(Tables(spark, tables_dir), Observation("channel_lookup"))
+    return channel_lookup(Tables(spark, tables_dir))
 
 
 def payment_method_resolution_job(spark, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,7 +77,4 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint root."""
-    path = f"{checkpoint_root(spark)}/fornada/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/fornada/{purpose}-{uuid.uuid4().hex[:12]}"
