@@ -3,9 +3,12 @@
     python -m fornada list
     python -m fornada run daily_summary_insta --tables /data/exports --show 20
     python -m fornada run load_orders --tables /data/exports --output /data/reports/orders --format parquet
+    python -m fornada load --exports /data/uploads --tables /data/exports --warehouse /data/warehouse
 
 ``--output`` must name a folder that does not exist yet; the result is
 written there with Spark's writer. Without it, ``--show`` prints rows.
+``load`` reads the announced CSV exports of a folder and adds them to the
+warehouse tables; a second run adds only files that are new.
 Use ``spark-submit`` (or a configured ``SparkSession``) to run on a cluster;
 set ``spark.checkpoint.dir`` to shared storage for the jobs that keep state.
 """
@@ -105,6 +108,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
     run.add_argument("--master", help="Spark master, when not submitted with spark-submit")
     run.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
+    load = sub.add_parser("load", help="load announced CSV exports into the warehouse tables")
+    load.add_argument("--exports", required=True, help="folder of CSV exports, named as they were uploaded")
+    load.add_argument("--tables", required=True, help="folder holding upload_events and the lookup tables")
+    load.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+    load.add_argument("--master", help="Spark master, when not submitted with spark-submit")
+    load.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -116,6 +125,10 @@ def main(argv: list[str] | None = None) -> int:
     from fornada.session import build_session
 
     spark = build_session(args.master, large_cluster=args.large_cluster)
+    if args.command == "load":
+        orders = loads.load_csv_exports(spark, args.exports, args.tables, args.warehouse)
+        print(f"{orders.count()} orders in the warehouse")
+        return 0
     result = JOBS[args.job](spark, args.tables)
     if args.output:
         writer = result.write.mode("errorifexists").format(args.format)

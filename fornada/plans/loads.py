@@ -15,15 +15,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fornada.operators.lookups import flavour, item_size
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
 from fornada.session import fresh_folder
 from fornada.sources import routing
-from fornada.sources.schemas import CANONICAL_COLUMNS, ORDER_ADDONS, ORDER_ITEMS, WAREHOUSE_ORDER
+from fornada.sources.exports import CsvExports
+from fornada.sources.schemas import (
+    CANONICAL_COLUMNS, INSTA_ORDERS, ORDER_ADDONS, ORDER_ITEMS, QUERO_ORDERS, WAREHOUSE_ORDER, with_source,
+)
 from fornada.sources.tables import Tables
 from fornada.sources.warehouse import WarehouseTable
 
+# Columns of the warehouse tables.
+ORDER_WITH_FILE = T.StructType([*WAREHOUSE_ORDER.fields, T.StructField("export_file", T.StringType())])
+ITEM_WITH_SIZE = T.StructType([*with_source(ORDER_ITEMS).fields, T.StructField("tamanho", T.StringType())])
+ADDON_WITH_FLAVOUR = T.StructType(
+    [*with_source(ORDER_ADDONS).fields, T.StructField("id_sabor", T.LongType()), T.StructField("nome_sabor", T.StringType())]
+)
+
 
 def conform_orders(df: DataFrame) -> DataFrame:
     """Cast canonical rows to the warehouse types (first-order flag as 0/1)."""
@@ -60,21 +71,33 @@ def load_orders(spark, tables: Tables, warehouse_dir: str, fmt: str = "parquet")
     rows = announced_orders(tables, tables.upload_events())
     table = WarehouseTable(spark, f"{warehouse_dir}/orders", fmt)
     table.append(rows, "export_file")
-    return table.read().select(*CANONICAL_COLUMNS)
+    return table.read(WAREHOUSE_ORDER).select(*CANONICAL_COLUMNS)
 
 
 def load_items(spark, tables: Tables, warehouse_dir: str, fmt: str = "parquet") -> DataFrame:
     table = WarehouseTable(spark, f"{warehouse_dir}/items", fmt)
     table.append(enrich_items(tables.order_items(), tables.dims), "export_file")
-    cols = [f.name for f in ORDER_ITEMS.fields] + ["export_file", "line_no", "tamanho"]
-    return table.read().select(*cols)
+    return table.read(ITEM_WITH_SIZE).select(*ITEM_WITH_SIZE.fieldNames())
 
 
 def load_addons(spark, tables: Tables, warehouse_dir: str, fmt: str = "parquet") -> DataFrame:
     table = WarehouseTable(spark, f"{warehouse_dir}/addons", fmt)
     table.append(enrich_addons(tables.order_addons(), tables.dims), "export_file")
-    cols = [f.name for f in ORDER_ADDONS.fields] + ["export_file", "line_no", "id_sabor", "nome_sabor"]
-    return table.read().select(*cols)
+    return table.read(ADDON_WITH_FLAVOUR).select(*ADDON_WITH_FLAVOUR.fieldNames())
+
+
+def load_csv_exports(spark, exports_dir: str, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the announced CSV exports of a folder into the three warehouse tables.
+
+    Returns the order table with each row's export file. Running it again
+    adds no rows.
+    """
+    tables = CsvExports(spark, exports_dir, tables_dir)
+    warehouse = warehouse_dir or fresh_folder(spark, "warehouse")
+    load_orders(spark, tables, warehouse)
+    load_items(spark, tables, warehouse)
+    load_addons(spark, tables, warehouse)
+    return WarehouseTable(spark, f"{warehouse}/orders").read(ORDER_WITH_FILE).select("export_file", *CANONICAL_COLUMNS)
 
 
 def load_orders_job(spark, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -117,10 +140,11 @@ def feed_routing_job(spark, tables_dir: str) -> DataFrame:
     return routing.route_objects(Tables(spark, tables_dir).upload_events())
 
 
-def load_orders_sql() -> str:
+def load_orders_sql(*more: str) -> str:
     from fornada.plans.consolidate import CONSOLIDATE_INSTA_BODY_SQL, CONSOLIDATE_QUERO_BODY_SQL, FIRST_ROW_LOOKUPS_SQL
 
-    cols = ", ".join(c if c != "primeiroPedido" else "CAST(primeiroPedido AS BIGINT) AS primeiroPedido" for c in CANONICAL_COLUMNS)
+    flag = "CAST(primeiroPedido AS BIGINT) AS primeiroPedido"
+    cols = ", ".join([*more, *(c if c != "primeiroPedido" else flag for c in CANONICAL_COLUMNS)])
     return (
         f"WITH {FIRST_ROW_LOOKUPS_SQL}, names AS (SELECT DISTINCT name FROM upload_events) "
         f"SELECT {cols} FROM ({CONSOLIDATE_INSTA_BODY_SQL}) a WHERE a.export_file IN "
@@ -133,6 +157,20 @@ def load_orders_sql() -> str:
 # Orders loaded from announced exports, first-order flag as 0/1.
 LOAD_ORDERS_SQL = load_orders_sql()
 
+
+def load_csv_exports_sql() -> str:
+    """The same rows with their export file, from files in which empty text and null are one."""
+    blank = {
+        name: ", ".join(f"nullif({f.name}, '') AS {f.name}" for f in schema.fields if f.dataType == T.StringType())
+        for name, schema in (("insta_orders", INSTA_ORDERS), ("quero_orders", QUERO_ORDERS))
+    }
+    tables = ", ".join(f"{name} AS (SELECT * REPLACE ({columns}) FROM main.{name})" for name, columns in blank.items())
+    return f"WITH {tables}, " + load_orders_sql("export_file").removeprefix("WITH ")
+
+
+# Orders loaded from the announced CSV exports.
+LOAD_CSV_EXPORTS_SQL = load_csv_exports_sql()
+
 LOAD_ITEMS_SQL = """
 WITH s AS (SELECT item_id, tamanho FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY line_no) AS rn
            FROM item_sizes) WHERE rn = 1)
