@@ -30,6 +30,8 @@ HASH_SEED = 42
 #: Shingles counted at once; bounds the memory that a long text takes.
 BLOCK_SHINGLES = 50_000
 
+_KEY = "_document_key"
+
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """64-bit fingerprint: each bit is set if more than half of the shingles' hashes have it."""
@@ -109,18 +111,13 @@ def keep_first_of_group(
 ) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id."""
     found = keep(fingerprints(docs, shingle_words), "simhash")
-    firsts = group_fingerprints(found, max_distance).select("component_id", "first_hash").distinct()
-    hashed = docs.withColumn(_HASH, F.xxhash64("text"))
-    kept = hashed.join(
-        firsts,
-        hashed["doc_id"].eqNullSafe(firsts["component_id"]) & (hashed[_HASH] == firsts["first_hash"]),
-        "left_semi",
+    # one key for id and text: rows meet their group's first document and their own copies in one shuffle
+    firsts = group_fingerprints(found, max_distance).select(
+        F.xxhash64("component_id", "first_hash").alias(_KEY)
     )
+    kept = docs.withColumn(_KEY, F.xxhash64("doc_id", F.xxhash64("text"))).join(firsts.distinct(), _KEY, "left_semi")
     # equal rows under one id are the same document
-    return kept.dropDuplicates(["doc_id", _HASH]).drop(_HASH)
-
-
-_HASH = "_text_hash_for_dedup"
+    return kept.dropDuplicates([_KEY]).drop(_KEY)
 
 
 def simhash_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
