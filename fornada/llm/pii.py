@@ -33,10 +33,10 @@ from fornada.llm.texts import map_texts, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-#: The field is fitted on so many texts at most, and so many characters of each.
-SAMPLED_TEXTS, SAMPLED_CHARS = 2_000, 20_000
+#: The field is fitted on about so many texts at most, and so many characters of each.
+SAMPLED_TEXTS, SAMPLED_CHARS = 10_000, 20_000
 #: A mention that the field adds has at least this probability.
-MIN_PROBABILITY = 0.5
+MIN_PROBABILITY = 0.8
 #: Fewest digits of a number that could be personal data.
 MIN_DIGITS = 7
 MESSAGE_ROUNDS = 10
@@ -132,15 +132,14 @@ def _likeness(mention: str) -> str:
 
 
 def edges(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(from, to, is skip edge): text neighbours, and each mention with the last one like it."""
+    """(from, to, is skip edge): text neighbours, and each mention with the first one like it."""
     chain = [(i, i + 1, 0) for i in range(len(texts) - 1)]
-    last: dict[str, int] = {}
+    first: dict[str, int] = {}
     skips = []
     for i, mention in enumerate(texts):
-        key = _likeness(mention)
-        if key in last:
-            skips.append((last[key], i, 1))
-        last[key] = i
+        earlier = first.setdefault(_likeness(mention), i)
+        if earlier != i:
+            skips.append((earlier, i, 1))
     found = np.array(chain + skips, np.int64).reshape(-1, 3)
     return found[:, 0], found[:, 1], found[:, 2]
 
@@ -163,8 +162,9 @@ class SkipChainField:
             labels += list(kinds)
             start, end, skip = edges(parts)
             np.add.at(joint, (skip, kinds[start], kinds[end]), 1)
-        x, y = np.array(forms).reshape(len(forms), -1), np.eye(OTHER + 1)[labels]
         weights = np.zeros((len(describe("")), OTHER + 1))
+        x = np.array(forms, float).reshape(-1, len(weights))
+        y = np.eye(OTHER + 1)[np.array(labels, np.int64)]
         weights[0, OTHER] = 1.0
         for _ in range(steps if len(x) else 0):
             scores = x @ weights
@@ -172,7 +172,7 @@ class SkipChainField:
             p /= p.sum(axis=1, keepdims=True)
             weights -= rate * (x.T @ (p - y) / len(x) + 1e-3 * weights)
         # how much likelier a pair of labels is than its labels apart; even counts stand for what was not seen
-        joint += np.array([np.full((OTHER + 1,) * 2, 1.0), np.eye(OTHER + 1) * 20 + 0.1])
+        joint += np.array([np.full((OTHER + 1,) * 2, 1.0), np.eye(OTHER + 1) * 20 + 0.001])
         joint = (joint + joint.transpose(0, 2, 1)) / joint.sum(axis=(1, 2), keepdims=True) / 2
         apart = joint.sum(axis=2)
         return cls(weights, np.log(joint) - np.log(apart[:, :, None] * apart[:, None, :]))
@@ -222,14 +222,14 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def fit_field(docs: DataFrame) -> SkipChainField:
-    """Fit the field on ``SAMPLED_TEXTS`` texts of ``docs``, in the order of a hash of the text."""
+    """Fit the field on an even share of ``docs``, chosen by a hash of the id."""
+    share = min(1.0, SAMPLED_TEXTS / max(1, docs.count()))
     sample = (
-        docs.filter(F.col("text").rlike("[0-9@]"))
-        .select(F.substring("text", 1, SAMPLED_CHARS).alias("text"), F.xxhash64("text").alias("order"))
-        .orderBy("order", "text")
-        .limit(SAMPLED_TEXTS)
+        docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+        .filter(F.col("text").rlike("[0-9@]"))
+        .select(F.substring("text", 1, SAMPLED_CHARS).alias("text"))
     )
-    return SkipChainField.fit([row.text for row in sample.collect()])
+    return SkipChainField.fit(sorted(row.text for row in sample.collect()))
 
 
 def write_spans(spans: list[Span]) -> str:
