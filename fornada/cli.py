@@ -18,81 +18,19 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fornada.plans import consolidate, customers, loads, menu, models, quality, reports, rows, summaries
+from fornada.plans import assembly, consolidate, corrections, customers, loads, menu, models, quality, reports, rows, summaries
 from fornada.streaming import aggregates, incremental, ingest, upserts
 
+MODULES = (
+    aggregates, assembly, consolidate, corrections, customers, incremental, ingest, loads, menu, models, quality, reports,
+    rows, summaries, upserts,
+)
+# Every job function of these modules, under its name without the ending.
 JOBS = {
-    "export_scan": rows.export_scan_job,
-    "dimension_load": rows.dimension_load_job,
-    "feed_routing": loads.feed_routing_job,
-    "warehouse_append": loads.warehouse_append_job,
-    "valid_orders_insta": rows.valid_orders_insta_job,
-    "valid_orders_quero": rows.valid_orders_quero_job,
-    "channel_orders_insta": rows.channel_orders_insta_job,
-    "channel_orders_quero": rows.channel_orders_quero_job,
-    "orders_by_customer_type": rows.orders_by_customer_type_job,
-    "drop_private_columns": rows.drop_private_columns_job,
-    "dedup_keep_first": rows.dedup_keep_first_job,
-    "channel_lookup": rows.channel_lookup_job,
-    "payment_method_resolution": rows.payment_method_resolution_job,
-    "item_category_lookup": rows.item_category_lookup_job,
-    "consolidate_insta": consolidate.consolidate_insta_job,
-    "consolidate_quero": consolidate.consolidate_quero_job,
-    "load_orders": loads.load_orders_job,
-    "load_items": loads.load_items_job,
-    "load_addons": loads.load_addons_job,
-    "orders_warehouse_upsert": upserts.orders_warehouse_upsert_job,
-    "daily_summary_insta": summaries.daily_summary_insta_job,
-    "daily_summary_quero": summaries.daily_summary_quero_job,
-    "store_daily_summary": summaries.store_daily_summary_job,
-    "hourly_order_matrix": summaries.hourly_order_matrix_job,
-    "weekday_calendar": summaries.weekday_calendar_job,
-    "rezone_timestamps": summaries.rezone_timestamps_job,
-    "daily_platform_channel_revenue": reports.daily_platform_channel_revenue_job,
-    "payment_mix_daily": reports.payment_mix_daily_job,
-    "monthly_platform_fees": reports.monthly_platform_fees_job,
-    "weekday_hour_demand": reports.weekday_hour_demand_job,
-    "busiest_hour_per_day": reports.busiest_hour_per_day_job,
-    "revenue_rollup": reports.revenue_rollup_job,
-    "revenue_moving_average_7d": reports.revenue_moving_average_7d_job,
-    "approx_ticket_percentiles": reports.approx_ticket_percentiles_job,
-    "export_validation": quality.export_validation_job,
-    "unknown_channel_codes": quality.unknown_channel_codes_job,
-    "unmapped_payment_codes": quality.unmapped_payment_codes_job,
-    "first_order_flag_audit": quality.first_order_flag_audit_job,
-    "item_order_reconciliation": quality.item_order_reconciliation_job,
-    "unannounced_exports": quality.unannounced_exports_job,
-    "late_export_rows": quality.late_export_rows_job,
-    "cross_file_duplicate_orders": quality.cross_file_duplicate_orders_job,
-    "cancellation_breakdown_daily": quality.cancellation_breakdown_daily_job,
-    "delivery_delay_daily": quality.delivery_delay_daily_job,
-    "delivery_time_by_hour": quality.delivery_time_by_hour_job,
-    "customer_order_stats": customers.customer_order_stats_job,
-    "top_customers_monthly": customers.top_customers_monthly_job,
-    "repeat_purchase_intervals": customers.repeat_purchase_intervals_job,
-    "first_order_cohort_retention": customers.first_order_cohort_retention_job,
-    "customer_churn_flags": customers.customer_churn_flags_job,
-    "customer_rfm_scores": customers.customer_rfm_scores_job,
-    "customer_segments": customers.customer_segments_job,
-    "customer_identity_resolution": customers.customer_identity_resolution_job,
-    "daily_distinct_customers": customers.daily_distinct_customers_job,
-    "approx_daily_distinct_customers": customers.approx_daily_distinct_customers_job,
-    "size_mix_daily": menu.size_mix_daily_job,
-    "menu_group_revenue": menu.menu_group_revenue_job,
-    "flavour_popularity_monthly": menu.flavour_popularity_monthly_job,
-    "flavour_pairs": menu.flavour_pairs_job,
-    "frequent_flavour_sets": menu.frequent_flavour_sets_job,
-    "flavour_count_violations": menu.flavour_count_violations_job,
-    "addon_revenue_monthly": menu.addon_revenue_monthly_job,
-    "approx_top_flavours": menu.approx_top_flavours_job,
-    "cancellation_risk_model": models.cancellation_risk_model_job,
-    "hourly_demand_forecast": models.hourly_demand_forecast_job,
-    "file_arrival_ingest": ingest.file_arrival_ingest_job,
-    "upload_event_dedup": aggregates.upload_event_dedup_job,
-    "streaming_daily_revenue": aggregates.streaming_daily_revenue_job,
-    "streaming_hourly_order_counts": aggregates.streaming_hourly_order_counts_job,
-    "streaming_orders_upsert": upserts.streaming_orders_upsert_job,
-    "incremental_daily_summary": incremental.incremental_daily_summary_job,
+    name.removesuffix("_job"): job
+    for module in MODULES
+    for name, job in vars(module).items()
+    if name.endswith("_job") and job.__module__ == module.__name__
 }
 
 

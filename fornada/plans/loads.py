@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from fornada.operators.lookups import flavour, item_size
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
+from fornada.plans.erasure import without_identity
 from fornada.session import fresh_folder
 from fornada.sources import routing
 from fornada.sources.exports import CsvExports
@@ -70,7 +71,7 @@ def load_orders(spark, tables: Tables, warehouse_dir: str, fmt: str = "parquet")
     """Load every announced order export once; returns the warehouse order table."""
     rows = announced_orders(tables, tables.upload_events())
     table = WarehouseTable(spark, f"{warehouse_dir}/orders", fmt)
-    table.append(rows, "export_file")
+    table.append(without_identity(rows, warehouse_dir), "export_file")
     return table.read(WAREHOUSE_ORDER).select(*CANONICAL_COLUMNS)
 
 

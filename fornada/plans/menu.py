@@ -22,6 +22,7 @@ from fornada.feeds import INSTA
 from fornada.functions.money import exact_sum
 from fornada.functions.times import month_start, parse_day
 from fornada.operators.cooccurrence import pair_counts
+from fornada.operators.joins import broadcast_if_bounded
 from fornada.operators.lookups import flavour, item_category, item_size
 from fornada.sources.tables import Tables
 
@@ -144,6 +145,55 @@ def addon_revenue_monthly(addons: DataFrame, days: DataFrame, dims) -> DataFrame
     )
 
 
+def _plain_name(name: str):
+    """A typed name without regard to case, outer spaces and repeated inner spaces."""
+    return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
+
+
+def flavour_mapping_suggestions(addons: DataFrame, flavours: DataFrame) -> DataFrame:
+    """A canonical flavour for each add-on id that the flavour lookup lacks, by the names on its lines.
+
+    Lines are counted per id and name first, so a popular add-on is a few rows.
+    """
+    known = flavours.select(F.col("id").alias("complement_id")).distinct()
+    unknown = addons.filter(F.col("complement_id") != 0).groupBy("complement_id", "complement_name").count()
+    names = flavours.filter(F.trim("nome") != "").groupBy(_plain_name("nome").alias("name")).agg(
+        F.min("id_interno").alias("id_sabor")
+    )
+    per_flavour = (
+        unknown.join(broadcast_if_bounded(known), "complement_id", "left_anti")
+        .withColumn("name", _plain_name("complement_name"))
+        .join(broadcast_if_bounded(names), "name", "left")
+        .groupBy("complement_id", "id_sabor")
+        .agg(F.sum("count").alias("votes"))
+    )
+    voted = F.col("id_sabor").isNotNull()
+    best = F.max(F.when(voted, F.struct("votes", (-F.col("id_sabor")).alias("id"))))
+    return per_flavour.groupBy("complement_id").agg(F.sum("votes").alias("lines"), best.alias("best")).select(
+        "complement_id", "lines", (-F.col("best.id")).alias("id_sabor"), F.coalesce("best.votes", F.lit(0)).cast("long").alias("votes")
+    )
+
+
+def flavour_mapping_suggestions_job(spark, tables_dir: str) -> DataFrame:
+    """A suggested flavour for every add-on id missing from the flavour lookup."""
+    tables = Tables(spark, tables_dir)
+    return flavour_mapping_suggestions(tables.order_addons(), tables.lookup("flavours"))
+
+
+# A flavour for each unknown add-on id, by the names on its lines.
+FLAVOUR_MAPPING_SUGGESTIONS_SQL = """
+WITH n AS (SELECT lower(trim(regexp_replace(nome, ' +', ' ', 'g'))) AS name, min(id_interno) AS id_sabor
+           FROM flavours WHERE trim(nome) <> '' GROUP BY 1),
+l AS (SELECT complement_id, id_sabor, count(*) AS votes FROM order_addons
+      LEFT JOIN n ON n.name = lower(trim(regexp_replace(complement_name, ' +', ' ', 'g')))
+      WHERE complement_id <> 0 AND complement_id NOT IN (SELECT id FROM flavours) GROUP BY ALL),
+b AS (SELECT complement_id, id_sabor, votes FROM l WHERE id_sabor IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY complement_id ORDER BY votes DESC, id_sabor) = 1)
+SELECT complement_id, sum(l.votes)::BIGINT AS lines, any_value(b.id_sabor) AS id_sabor, coalesce(any_value(b.votes), 0) AS votes
+FROM l LEFT JOIN b USING (complement_id) GROUP BY complement_id
+"""
+
+
 def size_mix_daily_job(spark, tables_dir: str) -> DataFrame:
     """Item lines and quantities per order day and pizza size."""
     t = Tables(spark, tables_dir)
