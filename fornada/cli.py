@@ -30,7 +30,7 @@ JOBS = {
     name.removesuffix("_job"): job
     for module in MODULES
     for name, job in vars(module).items()
-    if name.endswith("_job") and job.__module__ == module.__name__
+    if name.endswith("_job") and not name.startswith("_") and job.__module__ == module.__name__
 }
 
 

@@ -26,7 +26,7 @@ def _normalise(df: pd.DataFrame, cols) -> pd.DataFrame:
             if hasattr(first, "year") and not isinstance(first, str):
                 df[c] = pd.to_datetime(df[c])
             elif isinstance(first, (list, np.ndarray)):
-                df[c] = df[c].map(lambda v: None if v is None else str(list(v)))
+                df[c] = df[c].map(lambda v: None if v is None else str(np.asarray(v).tolist()))
     return df.sort_values(cols, key=lambda s: s.astype(str)).reset_index(drop=True)
 
 
