@@ -18,12 +18,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fornada.plans import assembly, consolidate, corrections, customers, loads, menu, models, quality, reports, rows, summaries
+from fornada.plans import assembly, consolidate, corrections, customers, loads, menu, models, quality, recommendations, reports, rows, summaries
 from fornada.streaming import aggregates, incremental, ingest, upserts
 
 MODULES = (
-    aggregates, assembly, consolidate, corrections, customers, incremental, ingest, loads, menu, models, quality, reports,
-    rows, summaries, upserts,
+    aggregates, assembly, consolidate, corrections, customers, incremental, ingest, loads, menu, models, quality,
+    recommendations, reports, rows, summaries, upserts,
 )
 # Every job function of these modules, under its name without the ending.
 JOBS = {

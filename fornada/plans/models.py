@@ -107,7 +107,7 @@ def cancellation_risk(raw: DataFrame, dims, cutoff: dt.date, end: dt.date, model
     return score_risk(PipelineModel.load(model_path), scoring)
 
 
-def _last_month(df: DataFrame, day: str) -> tuple[dt.date, dt.date]:
+def last_month(df: DataFrame, day: str) -> tuple[dt.date, dt.date]:
     """First day of the latest month in ``df`` and of the month after it (today's month when empty)."""
     latest = df.agg(F.max(day)).first()[0] or dt.date.today()
     start = latest.replace(day=1)
@@ -119,7 +119,7 @@ def cancellation_risk_model_job(spark, tables_dir: str, model_dir: str | None =
     """Score the orders of the latest month with a model trained on all earlier months."""
     tables = Tables(spark, tables_dir)
     raw = tables.insta_orders()
-    start, end = _last_month(raw.select(parse_day("created_only_date").alias("d")), "d")
+    start, end = last_month(raw.select(parse_day("created_only_date").alias("d")), "d")
     path = f"{model_dir or fresh_folder(spark, 'models')}/cancellation_risk-{uuid.uuid4().hex[:12]}"
     return cancellation_risk(raw, tables.dims, start, end, path)
 
@@ -191,7 +191,7 @@ def forecast_hourly_demand(
 def hourly_demand_forecast_job(spark, tables_dir: str) -> DataFrame:
     """Forecast every hour of the latest month from the months before it."""
     raw = Tables(spark, tables_dir).insta_orders()
-    start, end = _last_month(raw.select(parse_day("created_only_date").alias("d")), "d")
+    start, end = last_month(raw.select(parse_day("created_only_date").alias("d")), "d")
     start_ts = dt.datetime.combine(start, dt.time())
     counts = hourly_counts(raw).filter(F.col("hour_start") < local_literal(start_ts))
     return forecast_hourly_demand(counts, start_ts, dt.datetime.combine(end, dt.time()))
