@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fornada.feeds import INSTA, QUERO
@@ -77,18 +77,21 @@ def order_codes(tables: Tables) -> DataFrame:
     return insta.unionByName(quero)
 
 
-def channel_lookup(tables: Tables) -> DataFrame:
-    """Channel name of every order row; the number of rows without one is logged."""
+def channel_lookup(tables: Tables, observation: Observation | None = None) -> DataFrame:
+    """Channel name of every order row; an observation counts unmatched codes."""
     df = channel_name(order_codes(tables).drop("codigo"), F.col("code"), tables.dims)
-    unmatched = df.filter(F.col("segmento") == F.lit("")).count()
-    if unmatched:
-        log.warning("%d order rows have a channel code without a name", unmatched)
+    if observation is not None:
+        df = df.observe(observation, F.count(F.when(F.col("segmento") == F.lit(""), 1)).alias("unmatched_codes"))
     return df.select("plataforma", "export_file", "line_no", "code", "segmento")
 
 
 def channel_lookup_job(spark, tables_dir: str) -> DataFrame:
-    """Sales channel name of every order row of both platforms (unmatched codes counted)."""
-    return channel_lookup(Tables(spark, tables_dir))
+    """Sales channel name of every order row of both platforms; the number of unmatched codes is logged."""
+    df = channel_lookup(Tables(spark, tables_dir))
+    unmatched = df.filter(F.col("segmento") == F.lit("")).count()
+    if unmatched:
+        log.warning("%d order rows have a channel code without a name", unmatched)
+    return df
 
 
 def payment_method_resolution_job(spark, tables_dir: str) -> DataFrame:
