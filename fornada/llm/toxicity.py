@@ -27,14 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fornada.llm.texts import id_remainder, map_texts, read_table
+from fornada.llm.texts import id_remainder, keep, map_texts, read_table
 
 #: At most about so many labelled documents are learned from.
 LABELLED_DOCUMENTS = 200_000
 #: Beginnings of words are followed up to this length.
 MAX_LETTERS = 12
 #: Words in documents that must share a beginning before it counts on its own, and beginnings kept at most.
-MIN_WORDS, MAX_BEGINNINGS = 8, 300_000
+MIN_WORDS, MAX_BEGINNINGS = 8, 100_000
 #: Kneser-Ney discount, and the weight of the pooled counts.
 DISCOUNT, POOLED = 0.75, 20.0
 #: Words whose log-likelihoods differ by less are no evidence.
@@ -90,6 +90,24 @@ def count_beginnings(labelled: DataFrame) -> DataFrame:
     )
 
 
+def most_frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent beginnings, about ``MAX_BEGINNINGS`` of them at most.
+
+    The least frequency is read off a histogram, so that no task and not the
+    driver has to sort them.
+    """
+    steps = counts.groupBy(F.floor(F.log2("all") * 8).alias("step")).agg(
+        F.count(F.lit(1)).alias("beginnings"), F.min("all").alias("least")
+    )
+    least, held = None, 0
+    for row in sorted(steps.collect(), key=lambda r: -r.step):
+        held += row.beginnings
+        if least is not None and held > MAX_BEGINNINGS:
+            break
+        least = row.least
+    return counts.filter(F.col("all") >= (least or 0))
+
+
 def word_evidence(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     """Log-likelihood ratio of words by their longest listed beginning.
 
@@ -198,7 +216,7 @@ def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], tu
     )
     labelled = docs.join(F.broadcast(chosen), "doc_id")
 
-    rows = count_beginnings(labelled).orderBy(F.desc("all"), "beginning").limit(MAX_BEGINNINGS).collect()
+    rows = most_frequent(keep(count_beginnings(labelled), "beginnings")).collect()
     words = {row.beginning: np.array(row.words).reshape(FOLDS, 2) for row in rows}
     total = {beginning: tuple(found.sum(axis=0).tolist()) for beginning, found in words.items()}
     if min(total.get("", (0, 0))) == 0:
