@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -21,7 +21,6 @@ KEPT_CHUNKS = 400_000
 
 _LATIN = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _PUNCTUATION = r"!-/:-@\[-`{-~"
-_PLAIN = re.compile(f"(?!.*<\\|)[0-9{_LATIN}{_PUNCTUATION}]+")
 _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[{_PUNCTUATION}]+")
 
 
@@ -44,17 +43,19 @@ class ChunkEncoder:
         self.pieces: dict[str, bytes] = {}
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            found = [token.id for token in self.model.tokenize(piece.translate(self.letters))]
-            ids = self.pieces[piece] = np.array(found, "<u4").tobytes()
+        found = array("I", [token.id for token in self.model.tokenize(piece.translate(self.letters))])
+        ids = self.pieces[piece] = found.tobytes()
         return ids
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if _PLAIN.fullmatch(chunk):
-            ids = b"".join(map(self._encode_piece, _PIECES.findall(chunk.lower())))
+        lower = chunk.lower()
+        pieces = _PIECES.findall(lower)
+        # characters that no piece took, and special tokens, are the whole tokenizer's
+        if len("".join(pieces)) == len(lower) and "<|" not in chunk:
+            kept, encode = self.pieces.get, self._encode_piece
+            ids = b"".join([i if (i := kept(piece)) is not None else encode(piece) for piece in pieces])
         else:
-            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         self.chunks[chunk] = ids
         return ids
 
