@@ -160,11 +160,8 @@ def late_export_rows_job(spark, tables_dir: str, max_lag_hours: float = 24.0) ->
     )
 
 
-def cross_file_duplicate_orders_job(spark, tables_dir: str) -> DataFrame:
-    """Orders consolidated from more than one export file, and whether their totals disagree."""
-    from fornada.plans.reports import consolidated
-
-    orders = consolidated(Tables(spark, tables_dir))
+def cross_file_duplicate_orders(orders: DataFrame) -> DataFrame:
+    """Orders found in two or more export files; a missing total differs from any other."""
     distinct_totals = F.countDistinct("total") + F.max(F.when(F.col("total").isNull(), 1).otherwise(0))
     return (
         orders.groupBy("plataforma", "pedidoId").agg(
@@ -176,6 +173,13 @@ def cross_file_duplicate_orders_job(spark, tables_dir: str) -> DataFrame:
     )
 
 
+def cross_file_duplicate_orders_job(spark, tables_dir: str) -> DataFrame:
+    """Orders consolidated from more than one export file, and whether their totals disagree."""
+    from fornada.plans.reports import consolidated
+
+    return cross_file_duplicate_orders(consolidated(Tables(spark, tables_dir)))
+
+
 def cancellation_breakdown_daily_job(spark, tables_dir: str) -> DataFrame:
     """Rows and amount per day, platform and outcome (valid, cancellation code or status)."""
     tables = Tables(spark, tables_dir)
