@@ -13,13 +13,17 @@ ever paired up whole.
 
 Defined results: case is ignored and any white space equals a space. Null and
 empty texts match nothing, nor do benchmark items of fewer than ``q``
-characters or null items. Items longer than ``PASSAGE_CHARS`` are matched piece
-by piece, so that a part is found too if it holds a whole piece. Repeated document rows each get their
+characters or null items. Items longer than ``PASSAGE_CHARS`` are matched by
+overlapping pieces, so that an excerpt is found too: one that is unchanged and
+has ``PIECE_CHARS + PIECE_STEP`` characters holds a whole piece wherever it
+starts. Pieces of an item that overlap in the text are one match; its edits are
+those of the piece with the most. Repeated document rows each get their
 matches; equal items are matched once and reported under each of their ids.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +35,10 @@ from fornada.llm.texts import filter_texts, map_texts, read_table
 GRAM = 8
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.1
-#: Longer items are matched in pieces of this length.
+#: Longer items are matched in pieces.
 PASSAGE_CHARS = 400
+#: Length of a piece, and characters from one piece's start to the next one's.
+PIECE_CHARS, PIECE_STEP = 200, 100
 #: Characters of benchmark text indexed at once; a larger benchmark takes more passes.
 INDEX_CHARS = 20_000_000
 #: Positions of a text looked up at once; bounds the memory that a long text takes.
@@ -211,29 +217,49 @@ def _find(passage: np.ndarray, region: np.ndarray) -> int:
     return -1
 
 
-def _pieces(text: str) -> list[bytes]:
-    """Code points of the text, or of its pieces if it is long; the last piece ends with the text."""
-    codes = character_codes(text)
-    last = max(0, len(codes) - PASSAGE_CHARS)
-    return [codes[at : at + PASSAGE_CHARS].tobytes() for at in [*range(0, last, PASSAGE_CHARS), last]]
+def _pieces(codes: np.ndarray) -> list[bytes]:
+    """Code points of an item, or of its overlapping pieces if it is long.
+
+    The last two pieces halve the item's end, so that no edits are counted twice there.
+    """
+    size = len(codes)
+    if size <= PASSAGE_CHARS:
+        return [codes.tobytes()]
+    starts = {*range(0, size - PIECE_CHARS, PIECE_STEP), size - 2 * PIECE_CHARS, size - PIECE_CHARS}
+    return [codes[at : at + PIECE_CHARS].tobytes() for at in sorted(starts)]
 
 
 def index_blocks(benchmark: DataFrame):
-    """(index, ids of each passage's items) for blocks of the benchmark (item_id, text).
+    """(index, items of each passage, ids of each item) for blocks of the benchmark (item_id, text).
 
     Each block is within ``INDEX_CHARS`` on average, whatever the benchmark's size.
     """
     items = benchmark.filter(F.length("text") >= GRAM).select("item_id", "text")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    indexed = F.length("text") * F.when(F.length("text") > PASSAGE_CHARS, -(-PIECE_CHARS // PIECE_STEP)).otherwise(1)
+    size = items.agg(F.sum(indexed)).first()[0] or 0
     blocks = -(-size // INDEX_CHARS)
     for block in range(blocks):
-        owners: dict[str, list] = {}
+        ids: dict[bytes, set] = {}
         for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
-            for passage in _pieces(row.text):
-                if row.item_id not in owners.setdefault(passage, []):
-                    owners[passage].append(row.item_id)
+            ids.setdefault(character_codes(row.text).tobytes(), set()).add(row.item_id)
+        owners: dict[bytes, list[int]] = {}
+        for item, text in enumerate(ids):
+            for passage in dict.fromkeys(_pieces(np.frombuffer(text, "<u4"))):
+                owners.setdefault(passage, []).append(item)
         passages = sorted(owners)
-        yield PassageIndex.build([np.frombuffer(p, "<u4") for p in passages]), [sorted(owners[p], key=lambda i: (i is None, i)) for p in passages]
+        index = PassageIndex.build([np.frombuffer(p, "<u4") for p in passages])
+        yield index, [owners[p] for p in passages], [sorted(i, key=lambda i: (i is None, i)) for i in ids.values()]
+
+
+def join_overlapping(places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(start, end, edits) of the places, those that overlap as one with the most edits of any."""
+    joined: list[tuple[int, int, int]] = []
+    for start, end, edits in sorted(places):
+        if joined and start < joined[-1][1]:
+            first, last, most = joined.pop()
+            start, end, edits = first, max(last, end), max(most, edits)
+        joined.append((start, end, edits))
+    return joined
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -244,16 +270,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = [table.schema[c].dataType.simpleString() for table, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits long"
 
-    def worker_for(index, owners):
+    def worker_for(index, owners, ids):
         def worker():
             matcher = PassageMatcher(index)
 
+            def places(text):
+                found = defaultdict(list)
+                for which, *place in matcher.matches(text):
+                    for item in owners[which]:
+                        found[item].append(tuple(place))
+                # items of one id may share a piece
+                return dict.fromkeys((i, *p) for item in found for p in join_overlapping(found[item]) for i in ids[item])
+
             def run(batch):
                 rows = [
-                    (doc_id, item_id, start, end, edits)
+                    (doc_id, *place)
                     for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))
-                    for which, start, end, edits in matcher.matches(text)
-                    for item_id in owners[which]
+                    for place in places(text)
                 ]
                 columns = ("doc_id", "item_id", "start", "end", "edits")
                 return dict(zip(columns, zip(*rows))) if rows else {c: [] for c in columns}
@@ -264,8 +297,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for index, owners in index_blocks(benchmark):
-        found = found.unionByName(map_texts(texts, worker_for(index, owners), schema))
+    for index, owners, ids in index_blocks(benchmark):
+        found = found.unionByName(map_texts(texts, worker_for(index, owners, ids), schema))
     return found
 
 
@@ -279,7 +312,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return worker
 
-    for index, _ in index_blocks(benchmark):
+    for index, *_ in index_blocks(benchmark):
         docs = filter_texts(docs, worker_for(index))
     return docs
 

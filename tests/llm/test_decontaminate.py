@@ -61,6 +61,15 @@ def test_long_items_match_by_parts_and_blocks_add_up(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(2, 3 + len(ODD_TEXTS)))
 
 
+def test_excerpts_of_long_items_are_found_wherever_they_start(spark):
+    item = prose(ENGLISH, 200, 3)[:800]
+    cuts = [(100, 700), *((at, at + 300) for at in (0, 1, 99, 250, 399, 500))]
+    docs = table(spark, [f"{prose(GERMAN, 20, a)}\n{item[a:b]}" for a, b in cuts])
+    rows = decontaminate.find_passages(docs, _benchmark(spark, [item])).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(cuts)))
+    assert decontaminate.drop_contaminated(docs, _benchmark(spark, [item])).count() == 0
+
+
 def test_blocks_of_a_long_text_overlap(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 50)
     item = prose(ENGLISH, 30, 5)
