@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 
 from fornada.llm.texts import id_remainder, keep, map_texts, read_table
 
-#: At most about so many labelled documents are learned from.
-LABELLED_DOCUMENTS = 200_000
+#: Up to so many labels, and entries of evidence, are broadcast; more of them are joined by a shuffle.
+BROADCAST_LABELS, BROADCAST_ENTRIES = 1_000_000, 300_000
 #: Beginnings of words are followed up to this length.
 MAX_LETTERS = 12
-#: Words in documents that must share a beginning before it counts on its own, and beginnings kept at most.
-MIN_WORDS, MAX_BEGINNINGS = 8, 100_000
+#: Words in documents that must share a beginning before it counts on its own.
+MIN_WORDS = 8
 #: Kneser-Ney discount, and the weight of the pooled counts.
 DISCOUNT, POOLED = 0.75, 20.0
 #: Words whose log-likelihoods differ by less are no evidence.
@@ -90,58 +90,61 @@ def count_beginnings(labelled: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent(counts: DataFrame) -> DataFrame:
-    """The most frequent beginnings, about ``MAX_BEGINNINGS`` of them at most.
+def word_evidence(counts: DataFrame) -> DataFrame:
+    """(model, beginning, value): log-likelihood ratio of words by their longest listed beginning.
 
-    The least frequency is read off a histogram, so that no task and not the
-    driver has to sort them.
+    ``counts`` is the result of ``count_beginnings``. Each fold's model counts
+    the other folds; model ``FOLDS`` counts all. Only beginnings that change
+    the evidence of the one before them are listed. Evidence adds up along a
+    word, so beginnings are joined to those one letter shorter, length by length.
     """
-    steps = counts.groupBy(F.floor(F.log2("all") * 8).alias("step")).agg(
-        F.count(F.lit(1)).alias("beginnings"), F.min("all").alias("least")
-    )
-    least, held = None, 0
-    for row in sorted(steps.collect(), key=lambda r: -r.step):
-        held += row.beginnings
-        if least is not None and held > MAX_BEGINNINGS:
-            break
-        least = row.least
-    return counts.filter(F.col("all") >= (least or 0))
-
-
-def word_evidence(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """Log-likelihood ratio of words by their longest listed beginning.
-
-    ``counts`` has the ordinary and toxic words of each beginning. Only
-    beginnings that change the evidence of the one before them are listed.
-    """
-    continuations = defaultdict(lambda: [0, 0])
-    for beginning, found in counts.items():
-        if beginning:
-            for toxic in (0, 1):
-                continuations[beginning[:-1]][toxic] += found[toxic] > 0
-    total: dict[str, float] = {"": 0.0}
-    listed: dict[str, float] = {}
-    used: dict[str, float] = {"": 0.0}
-    for beginning in sorted(counts, key=len):
-        before = beginning[:-1]
-        if not beginning or sum(counts[beginning]) < MIN_WORDS or before not in total:
-            continue
-        pooled = sum(counts[beginning]) / sum(counts[before])
-        logs = [
-            math.log(
-                (
-                    max(counts[beginning][toxic] - DISCOUNT, 0)
-                    + (DISCOUNT * continuations[before][toxic] + POOLED) * pooled
-                )
-                / (counts[before][toxic] + POOLED)
+    models = range(FOLDS + 1)
+    seen = [sum(F.col("words")[2 * f + toxic] for f in range(FOLDS) if f != m) for m in models for toxic in (0, 1)]
+    before = F.expr("substring(beginning, 1, length(beginning) - 1)")
+    tree = counts.select("beginning", F.array(*seen).alias("seen"))
+    follow = F.array(*[F.count_if(F.col("seen")[i] > 0) for i in range(len(seen))])
+    followed = tree.filter("beginning != ''").groupBy(before.alias("beginning")).agg(follow.alias("continuations"))
+    tree = keep(tree.join(followed, "beginning", "left"), "beginnings-followed")
+
+    def log_share(m: int, toxic: int):
+        i = 2 * m + toxic
+        now, then = F.col("seen"), F.col("above.seen")
+        pooled = (now[2 * m] + now[2 * m + 1]) / (then[2 * m] + then[2 * m + 1])
+        lower = (DISCOUNT * F.col("above.continuations")[i] + POOLED) * pooled
+        return F.log((F.greatest(now[i] - DISCOUNT, F.lit(0.0)) + lower) / (then[i] + POOLED))
+
+    # null where a model has seen too few words, and so for all longer beginnings
+    totals = F.array(
+        *[
+            F.when(
+                F.col("seen")[2 * m] + F.col("seen")[2 * m + 1] >= MIN_WORDS,
+                F.col("above.total")[m] + log_share(m, 1) - log_share(m, 0),
             )
-            for toxic in (0, 1)
+            for m in models
         ]
-        total[beginning] = total[before] + logs[1] - logs[0]
-        used[beginning] = total[beginning] if abs(total[beginning]) >= EVIDENCE_FLOOR else 0.0
-        if used[beginning] != used[before]:
-            listed[beginning] = used[beginning]
-    return listed
+    )
+    used = F.transform("total", lambda x: F.when(F.abs(x) < EVIDENCE_FLOOR, 0.0).otherwise(x))
+    none = F.array(*[F.lit(0.0) for _ in models])
+    level = tree.filter("beginning = ''").select("*", none.alias("total"), none.alias("used"))
+    levels = []
+    for length in range(1, MAX_LETTERS + 2):
+        above = level.select(F.col("beginning").alias("before"), F.struct("seen", "continuations", "total", "used").alias("above"))
+        longer = tree.filter(F.length("beginning") == length).withColumn("before", before).join(above, "before")
+        level = keep(
+            longer.withColumn("total", totals)
+            .withColumn("used", used)
+            .select("beginning", "seen", "continuations", "total", "used", F.col("above.used").alias("used_before")),
+            "beginnings-evidence",
+        )
+        levels.append(level.select("beginning", "used", "used_before"))
+    listed = levels[0]
+    for level in levels[1:]:
+        listed = listed.unionByName(level)
+    return (
+        listed.select("beginning", "used_before", F.posexplode("used").alias("model", "value"))
+        .filter(F.col("value") != F.col("used_before")[F.col("model")])
+        .select("model", "beginning", "value")
+    )
 
 
 class ToxicityScorer:
@@ -185,68 +188,105 @@ def fit_curve(means: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def held_out_evidence(labelled: DataFrame, models: list[dict[str, float]]) -> DataFrame:
-    """(toxic, mean) of ``labelled`` (text, fold, toxic), each row by the model of its fold."""
+def mean_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``docs`` with ``mean`` in place of ``text``: the evidence of each text's words by the row's ``model``."""
+    if evidence.count() > BROADCAST_ENTRIES:
+        return _joined_evidence(docs, evidence)
+    models: dict[int, dict[str, float]] = {}
+    for model, beginning, value in evidence.collect():
+        models.setdefault(model, {})[beginning] = value
+    others = [c for c in docs.columns if c != "text"]
 
     def worker():
-        scorers = [ToxicityScorer(evidence) for evidence in models]
+        scorers = {m: ToxicityScorer(models.get(m, {})) for m in range(FOLDS + 1)}
 
         def run(batch):
-            texts, folds = (batch.column(c).to_pylist() for c in ("text", "fold"))
-            means = [scorers[fold].mean_evidence(text) for text, fold in zip(texts, folds)]
-            return {"toxic": batch.column("toxic"), "mean": means}
+            texts, chosen = (batch.column(c).to_pylist() for c in ("text", "model"))
+            means = [scorers[model].mean_evidence(text) for text, model in zip(texts, chosen)]
+            return {c: batch.column(c) for c in others} | {"mean": means}
 
         return run
 
-    return map_texts(labelled.select("text", "fold", "toxic"), worker, "toxic int, mean double")
+    return map_texts(docs.select(*others, "text"), worker, f"{_fields(docs, others)}, mean double")
+
+
+def _fields(df: DataFrame, columns: list[str]) -> str:
+    return ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in columns)
 
 
-def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], tuple[float, float]]:
+def _joined_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``mean_evidence`` by joins of words, for evidence of any size."""
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *others, "text")
+    carried = ["row", *others]
+
+    def worker():
+        def run(batch):
+            # a text without words still has one entry, so that its row stays
+            found = [
+                Counter(w[:MAX_LETTERS] + _END for w in _WORD.findall((text or "").lower())) or {None: 0}
+                for text in batch.column("text").to_pylist()
+            ]
+            at = pa.array(np.repeat(np.arange(len(found)), [len(words) for words in found]))
+            return {c: batch.column(c).take(at) for c in carried} | {
+                "word": [word for words in found for word in words],
+                "times": [times for words in found for times in words.values()],
+            }
+
+        return run
+
+    words = map_texts(rows, worker, f"{_fields(rows, carried)}, word string, times long")
+    lengths = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("length")
+    values = (
+        words.filter("word is not null")
+        .select("model", "word")
+        .distinct()
+        .select("model", "word", lengths)
+        .withColumn("beginning", F.expr("substring(word, 1, length)"))
+        .join(evidence, ["model", "beginning"])
+        .groupBy("model", "word")
+        .agg(F.max_by("value", "length").alias("value"))
+    )
+    total = F.sum(F.col("times") * F.coalesce("value", F.lit(0.0)))
+    return (
+        words.join(values, ["model", "word"], "left")
+        .groupBy(*carried)
+        .agg((total / F.greatest(F.sum("times"), F.lit(1))).alias("mean"))
+        .select(*others, "mean")
+    )
+
+
+def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame | None, tuple[float, float]]:
     """(word evidence, logistic curve) from documents (doc_id, text) and labels (doc_id, toxic).
 
-    Above ``LABELLED_DOCUMENTS`` labels, an even share of them is used, chosen
-    by a hash of the id. The labels are broadcast, so no text is shuffled.
+    All labelled documents are counted. No text is shuffled unless the labels
+    are too many to broadcast. Without documents of both classes there is no evidence.
     """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     count = max(1, known.count())
-    share = min(1.0, LABELLED_DOCUMENTS / count)
-    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    chosen = known.filter(hashed < share * (1 << 20)).withColumn(
-        "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
-    )
-    labelled = docs.join(F.broadcast(chosen), "doc_id")
-
-    rows = most_frequent(keep(count_beginnings(labelled), "beginnings")).collect()
-    words = {row.beginning: np.array(row.words).reshape(FOLDS, 2) for row in rows}
-    total = {beginning: tuple(found.sum(axis=0).tolist()) for beginning, found in words.items()}
-    if min(total.get("", (0, 0))) == 0:
-        return {}, (-math.inf, 0.0)
-    others = [
-        word_evidence({b: tuple((found.sum(axis=0) - found[fold]).tolist()) for b, found in words.items()})
-        for fold in range(FOLDS)
-    ]
-    # an even share again: the curve has two parameters and needs few documents
-    few = min(1.0, CURVE_DOCUMENTS / (share * count))
+    chosen = known.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int"))
+    labelled = docs.join(F.broadcast(chosen) if count <= BROADCAST_LABELS else chosen, "doc_id")
+
+    counts = keep(count_beginnings(labelled), "beginnings")
+    root = counts.filter("beginning = ''").first()
+    if root is None or min(sum(root.words[0::2]), sum(root.words[1::2])) == 0:
+        return None, (-math.inf, 0.0)
+    evidence = keep(word_evidence(counts), "word-evidence")
+    # an even share: the curve has two parameters and needs few documents
+    few = min(1.0, CURVE_DOCUMENTS / count)
     drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 20)) < few * (1 << 20))
-    points = np.array(held_out_evidence(drawn, others).collect(), float).reshape(-1, 2)
-    return word_evidence(total), fit_curve(points[:, 1], points[:, 0])
+    held_out = mean_evidence(drawn.select("toxic", F.col("fold").alias("model"), "text"), evidence.filter(F.col("model") < FOLDS))
+    points = np.array(held_out.select("toxic", "mean").collect(), float).reshape(-1, 2)
+    return evidence.filter(F.col("model") == FOLDS), fit_curve(points[:, 1], points[:, 0])
 
 
-def score_toxicity(docs: DataFrame, evidence: dict[str, float], curve: tuple[float, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, evidence: DataFrame | None, curve: tuple[float, float]) -> DataFrame:
     """(doc_id, score) of every row of ``docs``: the probability that it is toxic."""
-
-    def worker():
-        scorer = ToxicityScorer(evidence)
-
-        def run(batch):
-            means = np.array([scorer.mean_evidence(text) for text in batch.column("text").to_pylist()], float)
-            logits = curve[0] + curve[1] * _feature(means)
-            return {"doc_id": batch.column("doc_id"), "score": np.exp(-np.logaddexp(0, -logits))}
-
-        return run
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(docs.select("doc_id", "text"), worker, f"doc_id {kind}, score double")
+    if evidence is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    means = mean_evidence(docs.select("doc_id", F.lit(FOLDS).alias("model"), "text"), evidence)
+    feature = F.signum("mean") * F.log1p(1000 * F.abs("mean"))
+    return means.select("doc_id", (1 / (1 + F.exp(-(curve[0] + curve[1] * feature)))).alias("score"))
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

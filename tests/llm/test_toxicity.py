@@ -42,3 +42,28 @@ def test_missing_labels_teach_nothing(spark):
         models = toxicity.fit_models(docs, spark.createDataFrame(labels, "doc_id long, toxic long"))
         assert [r.score for r in toxicity.score_toxicity(docs, *models).collect()] == [0.0, 0.0]
     assert toxicity.score_toxicity(table(spark, []), *models).count() == 0
+
+
+def test_a_rare_toxic_word_counts_beside_many_frequent_ones(spark):
+    # made-up words: 12,000 ordinary ones in 30 texts each, one insult in 24
+    pick = random.Random(1)
+    ordinary = ["".join(pick.choices("abcdefghijklm", k=12)) for _ in range(12_000)]
+    texts = [" ".join(ordinary)] * 30 + [" ".join(["nitwit", *ordinary[i : i + 5]]) for i in range(24)]
+    labels = spark.createDataFrame([(i, int(i >= 30)) for i in range(len(texts))], "doc_id long, toxic long")
+    models = toxicity.fit_models(table(spark, texts).repartition(4), labels)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, ["a nitwit", "a plain word"]), *models).collect()}
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
+def test_joined_evidence_and_labels_score_like_broadcast_ones(spark, monkeypatch):
+    corpus = _corpus(spark, 200, 0)
+    docs = table(spark, [*ODD_TEXTS, "you nitwit, you dunce", "you nitwit, you dunce", prose(ENGLISH, 50, 7)])
+
+    def scores():
+        found = toxicity.score_toxicity(docs, *toxicity.fit_models(*corpus)).collect()
+        return sorted((r.doc_id, round(r.score, 9)) for r in found)
+
+    want = scores()
+    monkeypatch.setattr(toxicity, "BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 0)
+    assert scores() == want
