@@ -14,8 +14,8 @@ run over the whole conversation.
 
 Defined results: a marker that starts a line of a text begins a new turn there
 and is removed. A null text is an empty turn. Turns are ordered by ``turn``,
-nulls first; turns with equal numbers by text. Exact repeated rows are one
-turn, so each is written once. Without any known role, all roles are equally
+nulls first; turns with equal numbers by text. Exact repeated rows are decoded
+as one turn, which is written as often as it occurred. Without any known role, all roles are equally
 likely at first. Only ``conv_id``, ``turn``, ``role`` and ``text`` are read.
 """
 
@@ -64,16 +64,20 @@ def line_features(text: Column) -> Column:
 
 
 def split_turns(conversations: DataFrame) -> DataFrame:
-    """(conv_id, turn, part, marker, feature, text): one row for each turn that a row's text holds."""
+    """(conv_id, turn, part, marker, feature, text, copies): one row for each turn that a row's text holds.
+
+    Equal rows are counted in ``copies``.
+    """
     text = F.coalesce("text", F.lit(""))
-    parts = conversations.select("conv_id", "turn", "role", "text").distinct().select(
-        "conv_id", "turn", "role", F.posexplode(F.split(text, rf"\n(?={MARKER.replace('^', '', 1)})")).alias("part", "text")
+    counted = conversations.groupBy("conv_id", "turn", "role", "text").agg(F.count(F.lit(1)).alias("copies"))
+    parts = counted.select(
+        "conv_id", "turn", "role", "copies", F.posexplode(F.split(text, rf"\n(?={MARKER.replace('^', '', 1)})")).alias("part", "text")
     )
     found = F.coalesce(*[F.nullif(F.regexp_extract("text", MARKER, group), F.lit("")) for group in (1, 2, 3)])
     # the row's own role speaks for its first turn only
     marker = F.coalesce(marked_role(found), F.when(F.col("part") == 0, marked_role(F.col("role"))))
     bare = F.regexp_replace("text", MARKER, "")
-    return parts.select("conv_id", "turn", "part", marker.alias("marker"), line_features(bare).alias("feature"), bare.alias("text"))
+    return parts.select("conv_id", "turn", "part", marker.alias("marker"), line_features(bare).alias("feature"), bare.alias("text"), "copies")
 
 
 class RoleModel:
@@ -167,7 +171,7 @@ def _states_between(model: RoleModel, grouped: DataFrame, kind: str) -> DataFram
 
 
 def recover_roles(turns: DataFrame, model: RoleModel) -> DataFrame:
-    """(conv_id, turn, part, role, text) of every turn, with its most likely role."""
+    """(conv_id, turn, part, role, text, copies) of every turn, with its most likely role."""
     kinds = {f.name: f.dataType.simpleString() for f in turns.schema.fields}
     chunked = turns.withColumn("chunk", F.floor(F.coalesce("turn", F.lit(0)) / CHUNK_TURNS))
     groups = max(1, -(-turns.count() // GROUP_TURNS))
@@ -186,16 +190,20 @@ def recover_roles(turns: DataFrame, model: RoleModel) -> DataFrame:
             before, last = rows["before"].iloc[0], rows["last"].iloc[0]
             around = () if pd.isna(before) else (int(before), int(last))
             roles = model.decode(_emissions(model, rows), *around)
-            done.append(rows[["conv_id", "turn", "part", "text"]].assign(role=[ROLES[r] for r in roles]))
+            done.append(rows[["conv_id", "turn", "part", "text", "copies"]].assign(role=[ROLES[r] for r in roles]))
         return pd.concat(done)
 
-    schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, part int, role string, text string"
+    schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, part int, role string, text string, copies long"
     return grouped.groupBy("group").applyInPandas(decode, schema)
 
 
 def render(turns: DataFrame) -> DataFrame:
-    """``turns`` with ``rendered``, the canonical form; a conversation is its turns' forms in order."""
-    return turns.withColumn(
+    """``turns`` with ``rendered``, the canonical form; a conversation is its turns' forms in order.
+
+    Each turn is written as often as its ``copies`` say.
+    """
+    written = turns.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    return written.withColumn(
         "rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), F.trim("text"), F.lit("\n<|end|>\n"))
     )
 

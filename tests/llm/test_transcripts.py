@@ -54,3 +54,11 @@ def test_nulls_repeated_rows_and_empty_tables(spark):
     assert all(r.role in transcripts.ROLES for r in found)
     none = transcripts.split_turns(talks.limit(0))
     assert transcripts.recover_roles(none, transcripts.fit_roles(none)).count() == 0
+
+
+def test_equal_turns_are_written_as_often_as_they_occur(spark):
+    # a made-up talk without turn numbers
+    rows = [(1, None, "user", "yes"), (1, None, "user", "yes"), (1, None, "assistant", "fine")]
+    turns = transcripts.split_turns(spark.createDataFrame(rows, TURNS))
+    found = transcripts.render(transcripts.recover_roles(turns, transcripts.fit_roles(turns))).collect()
+    assert sorted(r.text for r in found) == ["fine", "yes", "yes"]
