@@ -91,28 +91,23 @@ def _factor(vectors: DataFrame, rows: int, sums: np.ndarray) -> np.ndarray:
     """Triangular factor of all centred rows, as a square matrix."""
     schema, width = "part long, factor array<double>", len(sums)
 
-    def one(factor: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        if factor is not None:
-            part = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pydict({"part": [part], "factor": [factor.ravel()]})
-
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factor = None
         for batch in batches:
             if batch.num_rows:
                 factor = _reduced(factor, _centred(_whole(batch.column(0)), rows, sums))
-        yield from one(factor)
+        if factor is not None:
+            yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "factor": [factor.ravel()]})
 
-    def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stack(table: pa.Table) -> pa.Table:
         factor = None
-        for batch in batches:
-            for flat in batch.column("factor"):
-                factor = _reduced(factor, np.array(flat.values).reshape(-1, width))
-        yield from one(factor)
+        for flat in table.column("factor"):
+            factor = _reduced(factor, np.array(flat.values).reshape(-1, width))
+        return pa.table({"part": [table.column("part")[0].as_py() // FACTORS], "factor": [factor.ravel()]})
 
     factors = keep(vectors.mapInArrow(reduce_rows, schema), "factors")
-    while (left := factors.count()) > 1:
-        factors = keep(factors.repartition(-(-left // FACTORS), "part").mapInArrow(stack, schema), "factors")
+    while factors.limit(2).count() > 1:
+        factors = keep(factors.groupBy(F.floor(F.col("part") / FACTORS)).applyInArrow(stack, schema), "factors")
     found = np.array(factors.first()["factor"]).reshape(-1, width)
     return np.vstack([found, np.zeros((width - len(found), width))])
 
