@@ -4,11 +4,13 @@
     python -m fornada run daily_summary_insta --tables /data/exports --show 20
     python -m fornada run load_orders --tables /data/exports --output /data/reports/orders --format parquet
     python -m fornada load --exports /data/uploads --tables /data/exports --warehouse /data/warehouse
+    python -m fornada compact --warehouse /data/warehouse
 
 ``--output`` must name a folder that does not exist yet; the result is
 written there with Spark's writer. Without it, ``--show`` prints rows.
 ``load`` reads the announced CSV exports of a folder and adds them to the
-warehouse tables; a second run adds only files that are new.
+warehouse tables; a second run adds only files that are new. ``compact`` rewrites
+those tables in few large files, without changing a row.
 Use ``spark-submit`` (or a configured ``SparkSession``) to run on a cluster;
 set ``spark.checkpoint.dir`` to shared storage for the jobs that keep state.
 """
@@ -18,12 +20,17 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fornada.plans import assembly, consolidate, corrections, customers, loads, menu, models, quality, recommendations, reports, rows, summaries
+from fornada.plans import (
+    assembly, consolidate, corrections, customers, deliveries, flavour_names, loads, menu, models, prices, quality, recommendations,
+    reports, rows, summaries,
+)
+from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming import aggregates, incremental, ingest, upserts
 
+WAREHOUSE_TABLES = ("orders", "items", "addons", "current_orders")
 MODULES = (
-    aggregates, assembly, consolidate, corrections, customers, incremental, ingest, loads, menu, models, quality,
-    recommendations, reports, rows, summaries, upserts,
+    aggregates, assembly, consolidate, corrections, customers, deliveries, flavour_names, incremental, ingest, loads, menu,
+    models, prices, quality, recommendations, reports, rows, summaries, upserts,
 )
 # Every job function of these modules, under its name without the ending.
 JOBS = {
@@ -52,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     load.add_argument("--master", help="Spark master, when not submitted with spark-submit")
     load.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
+    compact = sub.add_parser("compact", help="gather the warehouse tables' many loads in few large files")
+    compact.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+    compact.add_argument("--master", help="Spark master, when not submitted with spark-submit")
+    compact.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -67,6 +78,10 @@ def main(argv: list[str] | None = None) -> int:
         orders = loads.load_csv_exports(spark, args.exports, args.tables, args.warehouse)
         print(f"{orders.count()} orders in the warehouse")
         return 0
+    if args.command == "compact":
+        for name in WAREHOUSE_TABLES:
+            WarehouseTable(spark, f"{args.warehouse}/{name}").compact()
+        return 0
     result = JOBS[args.job](spark, args.tables)
     if args.output:
         writer = result.write.mode("errorifexists").format(args.format)

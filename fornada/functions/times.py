@@ -75,6 +75,11 @@ def local_literal(value) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def local_micros(ts) -> Column:
+    """Microseconds of a local timestamp since 1970, as if it were UTC."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
 def hour_start(ts) -> Column:
     """Local timestamp truncated to its clock hour (no session-zone dependence)."""
     t = _col(ts)

@@ -145,7 +145,7 @@ def addon_revenue_monthly(addons: DataFrame, days: DataFrame, dims) -> DataFrame
     )
 
 
-def _plain_name(name: str):
+def plain_name(name: str):
     """A typed name without regard to case, outer spaces and repeated inner spaces."""
     return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
 
@@ -157,12 +157,12 @@ def flavour_mapping_suggestions(addons: DataFrame, flavours: DataFrame) -> DataF
     """
     known = flavours.select(F.col("id").alias("complement_id")).distinct()
     unknown = addons.filter(F.col("complement_id") != 0).groupBy("complement_id", "complement_name").count()
-    names = flavours.filter(F.trim("nome") != "").groupBy(_plain_name("nome").alias("name")).agg(
+    names = flavours.filter(F.trim("nome") != "").groupBy(plain_name("nome").alias("name")).agg(
         F.min("id_interno").alias("id_sabor")
     )
     per_flavour = (
         unknown.join(broadcast_if_bounded(known), "complement_id", "left_anti")
-        .withColumn("name", _plain_name("complement_name"))
+        .withColumn("name", plain_name("complement_name"))
         .join(broadcast_if_bounded(names), "name", "left")
         .groupBy("complement_id", "id_sabor")
         .agg(F.sum("count").alias("votes"))

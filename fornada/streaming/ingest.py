@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fornada.operators.joins import broadcast_if_bounded
+from fornada.plans.erasure import without_identity
 from fornada.plans.loads import conform_orders, enrich_addons, enrich_items
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
 from fornada.session import fresh_folder
@@ -44,11 +45,8 @@ class Ingest:
         self.spark = spark
         self.tables = tables
         self.objects_path = f"{state}/objects"
-        self.warehouse = {
-            "orders": WarehouseTable(spark, f"{state}/warehouse/orders"),
-            "items": WarehouseTable(spark, f"{state}/warehouse/items"),
-            "addons": WarehouseTable(spark, f"{state}/warehouse/addons"),
-        }
+        self.warehouse_dir = f"{state}/warehouse"
+        self.warehouse = {name: WarehouseTable(spark, f"{self.warehouse_dir}/{name}") for name in ("orders", "items", "addons")}
         self.batches = 0
 
     def objects(self) -> DataFrame:
@@ -64,23 +62,27 @@ class Ingest:
         return reduce(DataFrame.unionByName, [w.ledger() for w in self.warehouse.values()])
 
     def loads(self, names: DataFrame, feeds: set[str]):
-        """(warehouse table, rows to append) for the feeds among ``names``; other tables are not read."""
-        t, dims = self.tables, self.tables.dims
-
-        def rows_of(raw, feed):
-            return routing.rows_of_objects(raw, routing.objects_of_feed(names, feed))
+        """(warehouse table, rows to append, exports that have landed) for the feeds among ``names``.
 
-        orders = []
-        if "INSTADELIVERY" in feeds:
-            orders.append(consolidate_insta(rows_of(t.insta_orders(), "INSTADELIVERY"), dims, keep_source=True))
-        if "QUERODELIVERY" in feeds:
-            orders.append(consolidate_quero(rows_of(t.quero_orders(), "QUERODELIVERY"), dims, keep_source=True))
+        Tables of other feeds are not read.
+        """
+        t, dims = self.tables, self.tables.dims
+        raw = {"INSTADELIVERY": t.insta_orders, "QUERODELIVERY": t.quero_orders, "ITENS": t.order_items, "COMPLEMENTOS": t.order_addons}
+        rows = {feed: routing.rows_of_objects(raw[feed](), routing.objects_of_feed(names, feed)) for feed in feeds}
+        orders = [
+            consolidate(rows[feed], dims, keep_source=True)
+            for feed, consolidate in (("INSTADELIVERY", consolidate_insta), ("QUERODELIVERY", consolidate_quero))
+            if feed in feeds
+        ]
         if orders:
-            yield "orders", conform_orders(reduce(DataFrame.unionByName, orders)).drop("line_no")
+            stored = conform_orders(reduce(DataFrame.unionByName, orders)).drop("line_no")
+            # an export whose orders are all cancelled has landed, but adds no row
+            landed = [rows[feed].select("export_file") for feed in routing.ORDER_PREFIXES if feed in feeds]
+            yield "orders", without_identity(stored, self.warehouse_dir), reduce(DataFrame.unionByName, landed).distinct()
         if "ITENS" in feeds:
-            yield "items", enrich_items(rows_of(t.order_items(), "ITENS"), dims)
+            yield "items", enrich_items(rows["ITENS"], dims), None
         if "COMPLEMENTOS" in feeds:
-            yield "addons", enrich_addons(rows_of(t.order_addons(), "COMPLEMENTOS"), dims)
+            yield "addons", enrich_addons(rows["COMPLEMENTOS"], dims), None
 
     def load_missing(self) -> None:
         """Load every announced export that no warehouse table holds yet and whose rows have landed."""
@@ -91,7 +93,7 @@ class Ingest:
         # (often small) jobs share the executors
         loads = list(self.loads(broadcast_if_bounded(names), feeds)) if feeds else []
         with ThreadPoolExecutor(max_workers=max(1, len(loads))) as pool:
-            for future in [pool.submit(self.warehouse[t].append, rows, "export_file") for t, rows in loads]:
+            for future in [pool.submit(self.warehouse[t].append, rows, "export_file", landed=landed) for t, rows, landed in loads]:
                 future.result()
 
     def apply(self, notifications: DataFrame, batch_id: int) -> None:

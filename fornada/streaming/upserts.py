@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fornada.plans.consolidate import consolidate_insta, consolidate_quero
+from fornada.plans.erasure import without_identity
 from fornada.plans.quality import broadcast_upload_times
 from fornada.session import fresh_folder
 from fornada.sources import schemas
@@ -77,8 +78,10 @@ def compact(table: WarehouseTable, tables: Tables) -> None:
 def orders_warehouse_upsert_job(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every new export of ``tables_dir`` to the current-order table; returns its current rows."""
     tables = Tables(spark, tables_dir)
-    table = WarehouseTable(spark, f"{warehouse_dir or fresh_folder(spark, 'warehouse')}/current_orders")
-    table.append(consolidated_with_source(tables, tables.insta_orders(), tables.quero_orders()), "export_file")
+    warehouse = warehouse_dir or fresh_folder(spark, "warehouse")
+    table = WarehouseTable(spark, f"{warehouse}/current_orders")
+    rows = consolidated_with_source(tables, tables.insta_orders(), tables.quero_orders())
+    table.append(without_identity(rows, warehouse), "export_file")
     return current_orders(table, tables)
 
 
@@ -101,7 +104,7 @@ def streaming_orders_upsert_job(spark: SparkSession, tables_dir: str, state_dir:
     def apply(batch: DataFrame, batch_id: int) -> None:
         insta = batch.filter(F.col("__feed") == "INSTADELIVERY").select(*insta_cols)
         quero = batch.filter(F.col("__feed") == "QUERODELIVERY").select(*quero_cols)
-        rows = consolidated_with_source(tables, insta, quero)
+        rows = without_identity(consolidated_with_source(tables, insta, quero), state)
         # the micro-batch is the unit that a replay repeats
         table.append(rows.withColumn("micro_batch", F.lit(str(batch_id))), "micro_batch")
 

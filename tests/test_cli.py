@@ -5,6 +5,8 @@ import os
 import pytest
 
 from fornada.cli import JOBS, main
+from fornada.plans import loads
+from fornada.sources.warehouse import WarehouseTable
 
 
 def test_list_names_every_job(capsys):
@@ -20,3 +22,10 @@ def test_run_writes_a_new_folder_and_refuses_an_existing_one(spark, sf0001, scra
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         main(["run", "weekday_calendar", "--tables", sf0001, "--output", out])
+
+
+def test_compact_keeps_every_row(spark, sf0001, scratch):
+    before = loads.load_orders_job(spark, sf0001, scratch).count()
+    assert main(["compact", "--warehouse", scratch]) == 0
+    table = WarehouseTable(spark, f"{scratch}/orders")
+    assert table.read().count() == before and [r.load_batch[:7] for r in table.committed().collect()] == ["rewrite"]
