@@ -21,16 +21,16 @@ import argparse
 import sys
 
 from fornada.plans import (
-    assembly, consolidate, corrections, customers, deliveries, flavour_names, loads, menu, models, prices, quality, recommendations,
-    reports, rows, summaries,
+    assembly, consolidate, corrections, customers, deliveries, flavour_names, loads, menu, models, periods, prices, quality,
+    recommendations, reports, returns, rows, summaries, trends,
 )
 from fornada.sources.warehouse import WarehouseTable
-from fornada.streaming import aggregates, incremental, ingest, upserts
+from fornada.streaming import aggregates, incremental, ingest, upserts, watches
 
 WAREHOUSE_TABLES = ("orders", "items", "addons", "current_orders")
 MODULES = (
     aggregates, assembly, consolidate, corrections, customers, deliveries, flavour_names, incremental, ingest, loads, menu,
-    models, prices, quality, recommendations, reports, rows, summaries, upserts,
+    models, periods, prices, quality, recommendations, reports, returns, rows, summaries, trends, upserts, watches,
 )
 # Every job function of these modules, under its name without the ending.
 JOBS = {
