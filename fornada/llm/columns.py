@@ -29,3 +29,31 @@ def words_of(text: Column) -> Column:
 def count_characters(text: Column, characters: str) -> Column:
     """How many of the characters of a regular-expression class the text has."""
     return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
+
+
+def running(items: Column, begin: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The state after each item, where ``step`` takes the state before and the item.
+
+    ``kind`` is the state's type. An array is copied whenever it grows, so states
+    are gathered in blocks, about as many as a block has items.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(done: Column, item: Column) -> Column:
+        return let(
+            step(done["state"], item), lambda state: F.struct(state.alias("state"), F.array_append(done["states"], state).alias("states"))
+        )
+
+    def add_block(done: Column, block: Column) -> Column:
+        inside = F.aggregate(block, F.struct(done["state"].alias("state"), none.alias("states")), add)
+        return let(
+            inside, lambda d: F.struct(d["state"].alias("state"), F.array_append(done["states"], d["states"]).alias("states"))
+        )
+
+    def blocks(all_items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_items))).cast("int")
+        return let(size, lambda n: F.transform(F.sequence(F.lit(1), F.size(all_items), n), lambda at: F.slice(all_items, at, n)))
+
+    start = F.struct(begin.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("states"))
+    every = let(items, lambda i: F.aggregate(blocks(i), start, add_block, lambda d: F.flatten(d["states"])))
+    return F.when(F.size(items) > 0, every).otherwise(none)

@@ -34,7 +34,12 @@ LEVEL = 6
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter; signs like ½ and Ⅷ are numbers."""
+    return any(m[0].isalpha() for m in _WORD_SIGN.finditer(text))
 
 
 def sample_languages(labelled: DataFrame) -> dict[str, bytes]:
@@ -55,7 +60,7 @@ def sample_languages(labelled: DataFrame) -> dict[str, bytes]:
     )
     texts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select(
         "lang", F.substring("text", 1, SAMPLED_CHARS).alias("text"), F.xxhash64("doc_id").alias("n")
-    )
+    ).groupBy("lang", "n").agg(F.min("text").alias("text"))  # one text of an id, however often it is repeated
     samples: dict[str, list[bytes]] = {}
     for row in sorted(texts.filter("text is not null").collect(), key=lambda r: (r.lang, r.n, r.text)):
         samples.setdefault(row.lang, []).append(row.text.lower().encode())
@@ -76,7 +81,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """(language, margin): the share by which it beats the runner-up."""
-        if not text or not self.coders or not _LETTER.search(text):
+        if not text or not self.coders or not has_letter(text):
             return UNKNOWN, 0.0
         data = text.lower().encode()
         blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

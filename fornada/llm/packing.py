@@ -19,7 +19,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,15 +114,16 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
 def _pack_group(turn: int, capacity: int):
     """Function that packs one group and marks the pieces it gives up."""
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable").reset_index(drop=True)
-        lengths = group["length"].to_numpy()
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("doc_id", "piece", "ids_crc32")])
+        lengths = group.column("length").to_numpy()
         sequence, offset, opened = best_fit_decreasing(lengths, capacity)
         free = capacity - np.bincount(sequence, weights=lengths, minlength=opened)
         certified = opened == fewest_sequences(lengths, capacity)
         given = free >= (max(free.max(), FREE_SHARE * capacity) if certified else FREE_SHARE * capacity)
-        number = (turn << 56) + (group["part"].to_numpy() << 24) + sequence
-        return group.drop(columns="part").assign(sequence_id=number, offset=offset, given=given[sequence])
+        number = (turn << 56) + (group.column("part").to_numpy() << 24) + sequence
+        placed = group.drop_columns("part").append_column("sequence_id", pa.array(number))
+        return placed.append_column("offset", pa.array(offset)).append_column("given", pa.array(given[sequence]))
 
     return pack
 
@@ -136,9 +137,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     for turn in range(ROUNDS):
         groups = max(1, -(-left.count() // GROUP_PIECES))
         packed = keep(
-            left.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)))
+            # by row, so that many rows of one id are dealt into many groups
+            left.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(groups)))
             .groupBy("part")
-            .applyInPandas(_pack_group(turn, capacity), schema),
+            .applyInArrow(_pack_group(turn, capacity), schema),
             "packed",
         )
         # a single group has nobody to exchange with

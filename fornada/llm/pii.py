@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +44,17 @@ MIN_DIGITS = 7
 MESSAGE_ROUNDS = 10
 
 _RULES = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+#: What may stand before the @ of an e-mail address.
+_LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 #: A character without which the rule cannot match.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-_MENTION = re.compile(r"[^\s@]+@[^\s@]+|[+(]?[0-9](?:[ ().-]{0,2}[0-9])+")
+_ADDRESS = re.compile(r"@[^\s@]+")
+_NUMBER = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9])+")
 _DIGIT = re.compile(r"[0-9@]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
@@ -71,16 +76,39 @@ def _accepts(kind: str, match: str) -> bool:
     return 14 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
 
+def _around_at(text: str, after: re.Pattern, before: Callable[[str], bool], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of every match of ``after`` at an @, with all characters in front of it that ``before`` takes.
+
+    Each @ is found first and extended outwards, so long texts without spaces are
+    read once.
+    """
+    at = text.find("@", start, end)
+    while at >= 0:
+        first = at
+        while first > start and before(text[first - 1]):
+            first -= 1
+        if first < at and (found := after.match(text, at, end)):
+            yield first, found.end()
+            start = found.end()
+        at = text.find("@", max(start, at + 1), end)
+
+
+def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    if kind == "email":
+        return _around_at(text, _RULES[kind], _LOCAL_PART.__contains__, 0, len(text))
+    return (m.span() for m in _RULES[kind].finditer(text))
+
+
 def rule_spans(text: str) -> list[Span]:
     """(start, kind, end) of the rules' findings, in text order; kinds count as in ``KINDS``."""
     if not _DIGIT.search(text):
         return []
     return sorted(
-        (m.start(), k, m.end())
+        (a, k, b)
         for k, kind in enumerate(KINDS)
         if _NEEDS[kind] in text
-        for m in _RULES[kind].finditer(text)
-        if _accepts(kind, m[0])
+        for a, b in _matches(kind, text)
+        if _accepts(kind, text[a:b])
     )
 
 
@@ -89,11 +117,13 @@ def mentions(text: str, ruled: list[Span]) -> list[Span]:
     found, at = [], 0
     for start, kind, end in [*ruled, (len(text), OTHER, len(text))]:
         if start > at:
-            found += [
-                (m.start(), OTHER, m.end())
-                for m in _MENTION.finditer(text, at, start)
-                if "@" in m[0] or len(_NOT_DIGIT.sub("", m[0])) >= MIN_DIGITS
-            ]
+            addresses = list(_around_at(text, _ADDRESS, lambda c: not (c.isspace() or c == "@"), at, start))
+            for first, last in [*addresses, (start, start)]:
+                numbers = (m.span() for m in _NUMBER.finditer(text, at, first))
+                found += [(a, OTHER, b) for a, b in numbers if len(_NOT_DIGIT.sub("", text[a:b])) >= MIN_DIGITS]
+                if first < last:
+                    found.append((first, OTHER, last))
+                at = last
         if kind != OTHER:
             found.append((start, kind, end))
         at = max(at, end)

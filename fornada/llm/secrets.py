@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fornada.llm.columns import let
+from fornada.llm.columns import let, running
 from fornada.llm.texts import read_table
 
 #: Most characters between neighbouring parts of one scope.
@@ -43,6 +43,8 @@ class Part:
     clear: bool = True
 
 
+_LINK = r"""(?<![A-Za-z])[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+"""
+
 #: In the order in which spans with the same start are listed.
 PARTS = (
     Part(
@@ -62,12 +64,13 @@ PARTS = (
     ),
     Part(
         "secret",
-        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}",
+        # links are passed over whole: a long path is no secret
+        rf"{_LINK}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{32,}}={{0,2}}",
         SECRET,
-        needs=r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])",
+        needs=r"^(?!.*://)(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])",
         clear=False,
     ),
-    Part("endpoint", r"""(?<![A-Za-z])[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+""", ENDPOINT, clear=False),
+    Part("endpoint", _LINK, ENDPOINT, clear=False),
 )
 CLEAR = tuple(part.kind for part in PARTS if part.clear)
 
@@ -81,21 +84,26 @@ def located(text: Column, part: Part, rank: int) -> Column:
     """
     none = F.array().cast(f"array<{_SPAN}>")
 
-    def add(gaps: Column):
-        def step(done: Column, match: Column) -> Column:
-            start = done["at"] + F.length(F.get(gaps, done["n"]))
-            end = start + F.length(match)
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-            fits = match.rlike(part.needs) if part.needs else F.lit(True)
-            spans = F.when(fits, F.array_append(done["spans"], span)).otherwise(done["spans"])
-            return F.struct((done["n"] + 1).alias("n"), end.alias("at"), spans.alias("spans"))
+    def spans(gaps: Column) -> Column:
+        """Spans of all matches, from the text between them and their own lengths."""
+        lengths = F.zip_with(
+            F.transform(gaps, F.length),
+            F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0)),
+            lambda gap, match: F.struct(
+                gap.alias("gap"), F.length(match).alias("length"), (match.rlike(part.needs) if part.needs else F.lit(True)).alias("fits")
+            ),
+        )
+        # there is one gap more than matches
+        matches = F.filter(lengths, lambda m: m["length"].isNotNull())
+
+        def step(before: Column, match: Column) -> Column:
+            start = before["end"] + match["gap"]
+            return F.struct(start.alias("start"), F.when(match["fits"], rank).otherwise(-1).alias("rank"), (start + match["length"]).alias("end"))
 
-        return step
+        begin = F.struct(F.lit(0).alias("start"), F.lit(0).alias("rank"), F.lit(0).alias("end"))
+        return F.filter(running(matches, begin, step, _SPAN), lambda span: span["rank"] >= 0)
 
-    matches = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0))
-    begin = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), none.alias("spans"))
-    spans = let(F.split(text, part.pattern), lambda gaps: F.aggregate(matches, begin, add(gaps), lambda d: d["spans"]))
-    return F.when(text.rlike(part.pattern), spans).otherwise(none)
+    return F.when(text.rlike(part.pattern), let(F.split(text, part.pattern), spans)).otherwise(none)
 
 
 def _has_role(scope: Column, *roles: str) -> Column:
@@ -106,12 +114,22 @@ def _has_role(scope: Column, *roles: str) -> Column:
 def linked_parts(spans: Column) -> Column:
     """Of spans in text order, those whose scope has a secret and something to use it with."""
 
-    def opens(s: Column):
-        return lambda i: (i == 0) | (F.get(s, i)["start"] - F.get(s, i - 1)["end"] > REACH)
+    def furthest(s: Column) -> Column:
+        """The furthest end up to each span; a long link may hold shorter parts."""
+        return running(F.transform(s, lambda span: span["end"]), F.lit(0), lambda end, own: F.greatest(end, own), "int")
+
+    def openings(s: Column) -> Column:
+        """Indexes of the spans that begin a scope."""
+        return let(
+            furthest(s),
+            lambda ends: F.filter(
+                F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (F.get(s, i)["start"] - F.get(ends, i - 1) > REACH)
+            ),
+        )
 
     def scopes(s: Column) -> Column:
         return let(
-            F.filter(F.sequence(F.lit(0), F.size(s) - 1), opens(s)),
+            openings(s),
             lambda first: F.transform(
                 first, lambda at, n: F.slice(s, at + 1, F.coalesce(F.get(first, n + 1), F.size(s)) - at)
             ),

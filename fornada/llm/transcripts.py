@@ -12,19 +12,25 @@ each entry to each exit state sum it up; once the states between chunks are
 chosen from these, every chunk is decoded by itself. The result is that of one
 run over the whole conversation.
 
-Defined results: a marker that starts a line of a text begins a new turn there
-and is removed. A null text is an empty turn. Turns are ordered by ``turn``,
+Defined results: a turn whose role is known stays as it is. In any other, a marker
+that starts a line begins a new turn there and is removed. Marks like those of the
+canonical form, where a text has them itself, are written with a backslash. A null text is an empty turn. Turns are ordered by ``turn``,
 nulls first; turns with equal numbers by text. Exact repeated rows are decoded
-as one turn, which is written as often as it occurred. Without any known role, all roles are equally
-likely at first. Only ``conv_id``, ``turn``, ``role`` and ``text`` are read.
+as one turn, which is written as often as it occurred. Without any known role, all
+roles are equally likely at first. Only ``conv_id``, ``turn``, ``role`` and ``text`` are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fornada.llm.texts import keep, read_table
 
@@ -70,13 +76,15 @@ def split_turns(conversations: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     counted = conversations.groupBy("conv_id", "turn", "role", "text").agg(F.count(F.lit(1)).alias("copies"))
+    known = marked_role(F.col("role"))
+    at_markers = F.split(text, rf"\n(?={MARKER.replace('^', '', 1)})")
     parts = counted.select(
-        "conv_id", "turn", "role", "copies", F.posexplode(F.split(text, rf"\n(?={MARKER.replace('^', '', 1)})")).alias("part", "text")
+        "conv_id", "turn", "copies", known.alias("known"),
+        F.posexplode(F.when(known.isNull(), at_markers).otherwise(F.array(text))).alias("part", "text"),
     )
     found = F.coalesce(*[F.nullif(F.regexp_extract("text", MARKER, group), F.lit("")) for group in (1, 2, 3)])
-    # the row's own role speaks for its first turn only
-    marker = F.coalesce(marked_role(found), F.when(F.col("part") == 0, marked_role(F.col("role"))))
-    bare = F.regexp_replace("text", MARKER, "")
+    marker = F.coalesce("known", marked_role(found))
+    bare = F.when(F.col("known").isNull(), F.regexp_replace("text", MARKER, "")).otherwise(F.col("text"))
     return parts.select("conv_id", "turn", "part", marker.alias("marker"), line_features(bare).alias("feature"), bare.alias("text"), "copies")
 
 
@@ -134,6 +142,18 @@ def fit_roles(turns: DataFrame) -> RoleModel:
     return RoleModel(first, follows, shows)
 
 
+def _by_group(function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Callable[[pa.Table], pa.Table]:
+    """``function`` on whole numbers that stay whole beside nulls, so that large ids come back unchanged."""
+    whole = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}
+    target = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(table: pa.Table) -> pa.Table:
+        found = function(table.to_pandas(types_mapper=whole.get))
+        return pa.Table.from_pandas(found[target.names], target, preserve_index=False).replace_schema_metadata(None)
+
+    return run
+
+
 def _chunks(group: pd.DataFrame):
     """(rows in order) of each conversation's chunk in the group."""
     ordered = group.sort_values(["turn", "part", "text"], na_position="first", kind="stable")
@@ -166,8 +186,9 @@ def _states_between(model: RoleModel, grouped: DataFrame, kind: str) -> DataFram
         last.reverse()
         return group[["conv_id", "chunk"]].assign(before=[len(ROLES), *last[:-1]], last=last)
 
-    sums = grouped.groupBy("group").applyInPandas(sum_up, schema)
-    return sums.groupBy("conv_id").applyInPandas(choose, f"conv_id {kind}, chunk long, before int, last int")
+    sums = grouped.groupBy("group").applyInArrow(_by_group(sum_up, schema), schema)
+    around = f"conv_id {kind}, chunk long, before int, last int"
+    return sums.groupBy("conv_id").applyInArrow(_by_group(choose, around), around)
 
 
 def recover_roles(turns: DataFrame, model: RoleModel) -> DataFrame:
@@ -194,7 +215,7 @@ def recover_roles(turns: DataFrame, model: RoleModel) -> DataFrame:
         return pd.concat(done)
 
     schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, part int, role string, text string, copies long"
-    return grouped.groupBy("group").applyInPandas(decode, schema)
+    return grouped.groupBy("group").applyInArrow(_by_group(decode, schema), schema)
 
 
 def render(turns: DataFrame) -> DataFrame:
@@ -203,9 +224,8 @@ def render(turns: DataFrame) -> DataFrame:
     Each turn is written as often as its ``copies`` say.
     """
     written = turns.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
-    return written.withColumn(
-        "rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), F.trim("text"), F.lit("\n<|end|>\n"))
-    )
+    own = F.replace(F.trim("text"), F.lit("<|"), F.lit("<\\|"))
+    return written.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), own, F.lit("\n<|end|>\n")))
 
 
 def transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

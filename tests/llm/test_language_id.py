@@ -34,3 +34,7 @@ def test_without_labels_every_text_is_unknown(spark):
     found = language_id.identify(table(spark, ["some text"]), samples).collect()
     assert [(r.lang_pred, r.rejected) for r in found] == [("und", True)]
     assert language_id.identify(table(spark, []), samples).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert [language_id.has_letter(text) for text in ("½ 100", "x² Ⅷ", "²", "ß", "字 1", "_ 5")] == [False, True, False, True, True, False]

@@ -1,6 +1,7 @@
 import itertools
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,3 +73,11 @@ def test_one_group_comes_within_one_of_the_bound(spark):
 
 def test_empty_table(spark):
     assert packing.pack(packing.cut_pieces(table(spark, []), tokenizer_file())).count() == 0
+
+
+def test_large_ids_beside_null_and_one_id_for_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    ids = [None, 2**53 + 1, 2**53 + 3, 2**53 + 5] + [7] * 60
+    docs = table(spark, [prose(ENGLISH, 30, i) for i in range(len(ids))], ids=ids)
+    rows = packing.pack(packing.cut_pieces(docs, tokenizer_file())).collect()
+    assert Counter(r.doc_id for r in rows) == Counter(ids)

@@ -1,3 +1,7 @@
+import random
+import re
+import time
+
 from corpora import ENGLISH, ODD_TEXTS, prose, table, with_clashing_columns
 
 from fornada.llm import pii
@@ -50,3 +54,25 @@ def test_masking_keeps_everything_else(spark):
     assert texts[last + 1].n_chars == len(texts[last + 1].text)
     assert pii.find_personal_data(docs, field).count() == last + 2
     assert pii.mask_personal_data(table(spark, []), pii.fit_field(table(spark, []))).count() == 0
+
+
+def _plain_rules(text):
+    """The rules' matches by plain expressions, leftmost first."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+    return [[m.span() for m in rule.finditer(text)] for rule in (email, ip)]
+
+
+def test_addresses_equal_plain_expressions():
+    pick = random.Random(1)
+    for _ in range(3000):
+        text = "".join(pick.choice("a1.@_- é") for _ in range(pick.randint(1, 25)))
+        assert [list(pii._matches(kind, text)) for kind in ("email", "ip")] == _plain_rules(text), text
+
+
+def test_long_texts_without_spaces_take_seconds():
+    field, start = _field(), time.perf_counter()
+    for unit in ("字", "x", "1", "a.", "1.", "x@"):
+        text = unit * (600_000 // len(unit)) + " a@b.example 5"
+        assert any(kind == "email" for kind, _ in _found(field, text)[0])
+    assert time.perf_counter() - start < 60
