@@ -30,7 +30,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fornada.llm.texts import filter_texts, map_texts, read_table
+from fornada.llm.texts import filter_texts, keep, map_texts, read_table
 
 GRAM = 8
 #: Edits allowed for each character of a passage.
@@ -40,7 +40,7 @@ PASSAGE_CHARS = 400
 #: Length of a piece, and characters from one piece's start to the next one's.
 PIECE_CHARS, PIECE_STEP = 200, 100
 #: Characters of benchmark text indexed at once; a larger benchmark takes more passes.
-INDEX_CHARS = 20_000_000
+INDEX_CHARS = 5_000_000
 #: Positions of a text looked up at once; bounds the memory that a long text takes.
 BLOCK_CHARS = 1_000_000
 
@@ -85,10 +85,10 @@ class PassageIndex:
     def build(cls, passages: list[np.ndarray]) -> PassageIndex:
         found = [gram_hashes(p) for p in passages]
         hashes = np.concatenate([*found, np.empty(0, np.uint64)])
-        passage = np.repeat(np.arange(len(passages)), [len(h) for h in found])
-        position = np.concatenate([*(np.arange(len(h)) for h in found), np.empty(0, np.int64)])
+        passage = np.repeat(np.arange(len(passages), dtype=np.int32), [len(h) for h in found])
+        position = np.concatenate([*(np.arange(len(h), dtype=np.int32) for h in found), np.empty(0, np.int32)])
         order = np.argsort(hashes, kind="stable")
-        return cls(passages, hashes[order], passage[order], position[order].astype(np.int64))
+        return cls(passages, hashes[order], passage[order], position[order])
 
 
 class PassageMatcher:
@@ -100,10 +100,13 @@ class PassageMatcher:
         self.budgets = np.array([edit_budget(n) for n in self.lengths], np.int64)
         self.bounds = self.lengths + 1 - GRAM - self.budgets * GRAM
         # the slot of a hash is its leading bits, so a slot's grams are neighbours in the index;
-        # most slots are empty, which settles most grams of a text with one look
-        self.slot_bits = max(20, len(index.hashes).bit_length() + 4)
-        slots = self._slot(index.hashes)
-        self.first = np.searchsorted(slots, np.arange((1 << self.slot_bits) + 1)).astype(np.int32)
+        # most slots are empty, which settles most grams of a text with one look; there are
+        # two to four for each gram, so the table takes no more memory than the index
+        self.slot_bits = max(20, len(index.hashes).bit_length() + 1)
+        self.first = np.zeros((1 << self.slot_bits) + 1, np.int32)
+        slots, counts = np.unique(self._slot(index.hashes), return_counts=True)
+        self.first[slots + 1] = counts
+        np.cumsum(self.first, out=self.first)
         self.used = self.first[1:] > self.first[:-1]
 
     def _slot(self, hashes: np.ndarray) -> np.ndarray:
@@ -117,7 +120,7 @@ class PassageMatcher:
             slots = self._slot(hashes)
             where = np.flatnonzero(self.used[slots])
             slots = slots[where]
-            low = self.first[slots]
+            low = self.first[slots].astype(np.int64)
             count = self.first[slots + 1] - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
             place = np.repeat(where, count)
@@ -129,13 +132,13 @@ class PassageMatcher:
     def regions(self, codes: np.ndarray):
         """(passage, lowest diagonal, highest diagonal) of bands that reach the passage's bound."""
         entry, place = self._shared_grams(codes)
-        passage = self.index.passage[entry]
+        passage = self.index.passage[entry].astype(np.int64)
         enough = np.bincount(passage, minlength=len(self.bounds)) >= self.bounds
         inside = enough[passage]
         entry, place, passage = entry[inside], place[inside], passage[inside]
         if not len(passage):
             return
-        position = self.index.position[entry]
+        position = self.index.position[entry].astype(np.int64)
         # a match spreads over at most budget + 1 diagonals, so one of the overlapping double bands holds it whole
         band = np.floor_divide(place - position, self.budgets[passage] + 1)
         stride = 2 * (len(codes) + PASSAGE_CHARS) + 3
@@ -230,7 +233,7 @@ def _pieces(codes: np.ndarray) -> list[bytes]:
 
 
 def index_blocks(benchmark: DataFrame):
-    """(index, items of each passage, ids of each item) for blocks of the benchmark (item_id, text).
+    """(whether it is the last, index, items of each passage, ids of each item) for blocks of the benchmark (item_id, text).
 
     Each block is within ``INDEX_CHARS`` on average, whatever the benchmark's size.
     """
@@ -248,7 +251,7 @@ def index_blocks(benchmark: DataFrame):
                 owners.setdefault(passage, []).append(item)
         passages = sorted(owners)
         index = PassageIndex.build([np.frombuffer(p, "<u4") for p in passages])
-        yield index, [owners[p] for p in passages], [sorted(i, key=lambda i: (i is None, i)) for i in ids.values()]
+        yield block == blocks - 1, index, [owners[p] for p in passages], [sorted(i, key=lambda i: (i is None, i)) for i in ids.values()]
 
 
 def join_overlapping(places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -297,8 +300,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for index, owners, ids in index_blocks(benchmark):
-        found = found.unionByName(map_texts(texts, worker_for(index, owners, ids), schema))
+    for last, index, owners, ids in index_blocks(benchmark):
+        places = map_texts(texts, worker_for(index, owners, ids), schema)
+        # written block by block, so that no more than one index is held at a time
+        found = found.unionByName(places if last else keep(places, "passages"))
     return found
 
 
@@ -312,8 +317,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return worker
 
-    for index, *_ in index_blocks(benchmark):
-        docs = filter_texts(docs, worker_for(index))
+    for last, index, *_ in index_blocks(benchmark):
+        clean = filter_texts(docs, worker_for(index))
+        docs = clean if last else keep(clean, "decontaminated")
     return docs
 
 

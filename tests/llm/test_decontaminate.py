@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from corpora import ENGLISH, GERMAN, ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -83,3 +84,13 @@ def test_empty_tables(spark):
     assert decontaminate.find_passages(docs, _benchmark(spark, [])).count() == 0
     assert decontaminate.find_passages(table(spark, []), _benchmark(spark, [prose(ENGLISH, 30, 1)])).count() == 0
     assert decontaminate.drop_contaminated(docs, _benchmark(spark, [])).count() == 1
+
+
+def test_a_full_index_takes_little_memory():
+    random_codes = np.random.default_rng(1).integers(97, 120, (decontaminate.INDEX_CHARS // 400, 400), np.uint32)
+    index = decontaminate.PassageIndex.build(list(random_codes))
+    matcher = decontaminate.PassageMatcher(index)
+    arrays = [index.hashes, index.passage, index.position, matcher.first, matcher.used]
+    assert sum(a.nbytes for a in arrays) < 300_000_000
+    text = "".join(map(chr, random_codes[77]))
+    assert matcher.matches(f"x {text} y") == [(77, 2, 402, 0)]
