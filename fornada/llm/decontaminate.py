@@ -99,27 +99,28 @@ class PassageMatcher:
         self.lengths = np.array([len(p) for p in index.passages], np.int64)
         self.budgets = np.array([edit_budget(n) for n in self.lengths], np.int64)
         self.bounds = self.lengths + 1 - GRAM - self.budgets * GRAM
-        # the slot of a hash is its leading bits, so a slot's grams are neighbours in the index;
-        # most slots are empty, which settles most grams of a text with one look; there are
-        # two to four for each gram, so the table takes no more memory than the index
-        self.slot_bits = max(20, len(index.hashes).bit_length() + 1)
+        # the slot of a hash is its leading bits, so a slot's grams are neighbours in the index
+        size = len(index.hashes).bit_length()
+        self.slot_bits, self.seen_bits = max(16, size + 1), max(20, size + 4)
         self.first = np.zeros((1 << self.slot_bits) + 1, np.int32)
-        slots, counts = np.unique(self._slot(index.hashes), return_counts=True)
+        slots, counts = np.unique(self._slot(index.hashes, self.slot_bits), return_counts=True)
         self.first[slots + 1] = counts
         np.cumsum(self.first, out=self.first)
-        self.used = self.first[1:] > self.first[:-1]
+        # a finer table of single bytes settles most grams of a text with one look
+        self.seen = np.zeros(1 << self.seen_bits, bool)
+        self.seen[self._slot(index.hashes, self.seen_bits)] = True
 
-    def _slot(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - self.slot_bits)).astype(np.int64)
+    @staticmethod
+    def _slot(hashes: np.ndarray, bits: int) -> np.ndarray:
+        return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
     def _shared_grams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index entry, text position) of each gram that the text shares with a passage."""
         entries, places = [], []
         for at in range(0, max(1, len(codes) - GRAM + 1), BLOCK_CHARS):
             hashes = gram_hashes(codes[at : at + BLOCK_CHARS + GRAM - 1])
-            slots = self._slot(hashes)
-            where = np.flatnonzero(self.used[slots])
-            slots = slots[where]
+            where = np.flatnonzero(self.seen[self._slot(hashes, self.seen_bits)])
+            slots = self._slot(hashes[where], self.slot_bits)
             low = self.first[slots].astype(np.int64)
             count = self.first[slots + 1] - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())

@@ -90,7 +90,7 @@ def test_a_full_index_takes_little_memory():
     random_codes = np.random.default_rng(1).integers(97, 120, (decontaminate.INDEX_CHARS // 400, 400), np.uint32)
     index = decontaminate.PassageIndex.build(list(random_codes))
     matcher = decontaminate.PassageMatcher(index)
-    arrays = [index.hashes, index.passage, index.position, matcher.first, matcher.used]
+    arrays = [index.hashes, index.passage, index.position, matcher.first, matcher.seen]
     assert sum(a.nbytes for a in arrays) < 300_000_000
     text = "".join(map(chr, random_codes[77]))
     assert matcher.matches(f"x {text} y") == [(77, 2, 402, 0)]
