@@ -22,7 +22,7 @@ import sys
 
 from fornada.plans import (
     assembly, consolidate, corrections, customers, deliveries, flavour_names, habits, loads, menu, models, periods, prices, quality,
-    recommendations, reports, returns, rows, summaries, trends,
+    recommendations, reports, restatement, returns, rows, summaries, trends,
 )
 from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming import aggregates, incremental, ingest, upserts, watches
@@ -30,7 +30,8 @@ from fornada.streaming import aggregates, incremental, ingest, upserts, watches
 WAREHOUSE_TABLES = ("orders", "items", "addons", "current_orders")
 MODULES = (
     aggregates, assembly, consolidate, corrections, customers, deliveries, flavour_names, habits, incremental, ingest, loads, menu,
-    models, periods, prices, quality, recommendations, reports, returns, rows, summaries, trends, upserts, watches,
+    models, periods, prices, quality, recommendations, reports, restatement, returns, rows, summaries,
+    trends, upserts, watches,
 )
 # Every job function of these modules, under its name without the ending.
 JOBS = {
