@@ -2,7 +2,7 @@
 
 One model reads toxic documents, the other ordinary ones, and a text is scored
 by how much likelier its words are under the first. A word is predicted letter
-by letter from its beginning. A word counts once for each document that has it, so
+by letter from its beginning, and the rest of a long word in one step. A word counts once for each document that has it, so
 one document that repeats a word does not outweigh many. Where a class has seen little, both models back
 off to the same pooled counts, and a rare word is evidence for neither. Evidence
 below a floor is dropped for the same reason. The sum is divided by the text's
@@ -31,8 +31,8 @@ from fornada.llm.texts import id_remainder, keep, map_texts, read_table
 
 #: Up to so many labels, and entries of evidence, are broadcast; more of them are joined by a shuffle.
 BROADCAST_LABELS, BROADCAST_ENTRIES = 1_000_000, 300_000
-#: Beginnings of words are followed up to this length.
-MAX_LETTERS = 12
+#: Letters of a word that are predicted singly; the rest of it is one step.
+SINGLE_LETTERS = 12
 #: Words in documents that must share a beginning before it counts on its own.
 MIN_WORDS = 8
 #: Kneser-Ney discount, and the weight of the pooled counts.
@@ -51,9 +51,8 @@ _END = "$"
 
 
 def beginnings(words: set[str]) -> list[str]:
-    """Each word's beginnings, the whole word marked by an end sign."""
-    marked = [word[:MAX_LETTERS] + _END for word in words]
-    return [word[:k] for word in marked for k in range(len(word) + 1)]
+    """Each word's beginnings up to its last single letter, and the whole word marked by an end sign."""
+    return [b for word in words for b in (*(word[:k] for k in range(min(len(word), SINGLE_LETTERS) + 1)), word + _END)]
 
 
 def count_beginnings(labelled: DataFrame) -> DataFrame:
@@ -96,11 +95,12 @@ def word_evidence(counts: DataFrame) -> DataFrame:
     ``counts`` is the result of ``count_beginnings``. Each fold's model counts
     the other folds; model ``FOLDS`` counts all. Only beginnings that change
     the evidence of the one before them are listed. Evidence adds up along a
-    word, so beginnings are joined to those one letter shorter, length by length.
+    word, so beginnings are joined to those one step shorter, step by step.
     """
     models = range(FOLDS + 1)
     seen = [sum(F.col("words")[2 * f + toxic] for f in range(FOLDS) if f != m) for m in models for toxic in (0, 1)]
-    before = F.expr("substring(beginning, 1, length(beginning) - 1)")
+    before = F.expr(f"substring(beginning, 1, least(length(beginning) - 1, {SINGLE_LETTERS}))")
+    step = F.least(F.length("beginning"), F.lit(SINGLE_LETTERS + 1))
     tree = counts.select("beginning", F.array(*seen).alias("seen"))
     follow = F.array(*[F.count_if(F.col("seen")[i] > 0) for i in range(len(seen))])
     followed = tree.filter("beginning != ''").groupBy(before.alias("beginning")).agg(follow.alias("continuations"))
@@ -127,9 +127,9 @@ def word_evidence(counts: DataFrame) -> DataFrame:
     none = F.array(*[F.lit(0.0) for _ in models])
     level = tree.filter("beginning = ''").select("*", none.alias("total"), none.alias("used"))
     levels = []
-    for length in range(1, MAX_LETTERS + 2):
+    for steps in range(1, SINGLE_LETTERS + 2):
         above = level.select(F.col("beginning").alias("before"), F.struct("seen", "continuations", "total", "used").alias("above"))
-        longer = tree.filter(F.length("beginning") == length).withColumn("before", before).join(above, "before")
+        longer = tree.filter(step == steps).withColumn("before", before).join(above, "before")
         level = keep(
             longer.withColumn("total", totals)
             .withColumn("used", used)
@@ -155,8 +155,8 @@ class ToxicityScorer:
         self.known: dict[str, float] = {}
 
     def _of_word(self, word: str) -> float:
-        marked = word[:MAX_LETTERS] + _END
-        value = next((self.evidence[b] for k in range(len(marked), 0, -1) if (b := marked[:k]) in self.evidence), 0.0)
+        longest_first = reversed(beginnings({word}))
+        value = next((self.evidence[b] for b in longest_first if b in self.evidence), 0.0)
         self.known[word] = value
         return value
 
@@ -224,7 +224,7 @@ def _joined_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
         def run(batch):
             # a text without words still has one entry, so that its row stays
             found = [
-                Counter(w[:MAX_LETTERS] + _END for w in _WORD.findall((text or "").lower())) or {None: 0}
+                Counter(w + _END for w in _WORD.findall((text or "").lower())) or {None: 0}
                 for text in batch.column("text").to_pylist()
             ]
             at = pa.array(np.repeat(np.arange(len(found)), [len(words) for words in found]))
@@ -236,7 +236,8 @@ def _joined_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
         return run
 
     words = map_texts(rows, worker, f"{_fields(rows, carried)}, word string, times long")
-    lengths = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("length")
+    single = F.sequence(F.lit(1), F.least(F.length("word") - 1, F.lit(SINGLE_LETTERS)))
+    lengths = F.explode(F.array_append(single, F.length("word"))).alias("length")
     values = (
         words.filter("word is not null")
         .select("model", "word")

@@ -55,6 +55,16 @@ def test_a_rare_toxic_word_counts_beside_many_frequent_ones(spark):
     assert scores[0] >= toxicity.THRESHOLD > scores[1]
 
 
+def test_long_words_with_one_beginning_are_told_apart(spark):
+    # made-up words that differ only after many letters
+    mild, insult = "thoroughgoingly", "thoroughgoingnitwit"
+    texts = [f"{prose(ENGLISH, 20, i)} {insult if i % 2 else mild}" for i in range(120)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, toxic long")
+    models = toxicity.fit_models(table(spark, texts), labels)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, [insult, mild]), *models).collect()}
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
 def test_joined_evidence_and_labels_score_like_broadcast_ones(spark, monkeypatch):
     corpus = _corpus(spark, 200, 0)
     docs = table(spark, [*ODD_TEXTS, "you nitwit, you dunce", "you nitwit, you dunce", prose(ENGLISH, 50, 7)])
