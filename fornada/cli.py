@@ -5,12 +5,14 @@
     python -m fornada run load_orders --tables /data/exports --output /data/reports/orders --format parquet
     python -m fornada load --exports /data/uploads --tables /data/exports --warehouse /data/warehouse
     python -m fornada compact --warehouse /data/warehouse
+    python -m fornada backfill --tables /data/exports --warehouse /data/warehouse
 
 ``--output`` must name a folder that does not exist yet; the result is
 written there with Spark's writer. Without it, ``--show`` prints rows.
 ``load`` reads the announced CSV exports of a folder and adds them to the
 warehouse tables; a second run adds only files that are new. ``compact`` rewrites
-those tables in few large files, without changing a row.
+those tables in few large files, without changing a row. ``backfill`` gives stored
+orders the payment methods of codes that the lookup tables have gained since.
 Use ``spark-submit`` (or a configured ``SparkSession``) to run on a cluster;
 set ``spark.checkpoint.dir`` to shared storage for the jobs that keep state.
 """
@@ -21,9 +23,10 @@ import argparse
 import sys
 
 from fornada.plans import (
-    assembly, consolidate, corrections, customers, deliveries, flavour_names, habits, loads, menu, models, periods, prices, quality,
-    recommendations, reports, restatement, returns, rows, summaries, trends,
+    assembly, backfill, consolidate, corrections, customers, deliveries, flavour_names, habits, loads, menu, models, periods, prices,
+    quality, recommendations, reports, restatement, returns, rows, summaries, trends,
 )
+from fornada.sources.tables import Tables
 from fornada.sources.warehouse import WarehouseTable
 from fornada.streaming import aggregates, incremental, ingest, upserts, watches
 
@@ -64,6 +67,11 @@ def main(argv: list[str] | None = None) -> int:
     compact.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     compact.add_argument("--master", help="Spark master, when not submitted with spark-submit")
     compact.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
+    fill = sub.add_parser("backfill", help="give stored orders the payment methods that the lookups have gained since")
+    fill.add_argument("--tables", required=True, help="folder holding the raw exports and the lookup tables")
+    fill.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+    fill.add_argument("--master", help="Spark master, when not submitted with spark-submit")
+    fill.add_argument("--large-cluster", action="store_true", help="use the large-cluster partition settings")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -83,6 +91,9 @@ def main(argv: list[str] | None = None) -> int:
         for name in WAREHOUSE_TABLES:
             WarehouseTable(spark, f"{args.warehouse}/{name}").compact()
         return 0
+    if args.command == "backfill":
+        backfill.backfill_payment_methods(Tables(spark, args.tables), args.warehouse)
+        return 0
     result = JOBS[args.job](spark, args.tables)
     if args.output:
         writer = result.write.mode("errorifexists").format(args.format)

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 
 from fornada.cli import JOBS, main
@@ -29,3 +30,17 @@ def test_compact_keeps_every_row(spark, sf0001, scratch):
     assert main(["compact", "--warehouse", scratch]) == 0
     table = WarehouseTable(spark, f"{scratch}/orders")
     assert table.read().count() == before and [r.load_batch[:7] for r in table.committed().collect()] == ["rewrite"]
+
+
+def test_backfill_uses_codes_that_the_lookup_table_has_gained(spark, sf0001, scratch):
+    before = loads.load_orders_job(spark, sf0001, f"{scratch}/wh").filter("forma_pagamento = ''").count()
+    os.mkdir(f"{scratch}/tables")
+    for name in os.listdir(sf0001):
+        if name != "payment_codes.parquet":
+            os.symlink(f"{sf0001}/{name}", f"{scratch}/tables/{name}")
+    codes = pd.read_parquet(f"{sf0001}/payment_codes.parquet")
+    # a code that the tables use but do not explain; its method is made up for the test
+    added = codes.iloc[-1:].assign(codigo_app="999", id_forma_pagamento=2, line_no=codes.line_no.max() + 1)
+    pd.concat([codes, added]).to_parquet(f"{scratch}/tables/payment_codes.parquet", index=False)
+    assert main(["backfill", "--tables", f"{scratch}/tables", "--warehouse", f"{scratch}/wh"]) == 0
+    assert 0 < WarehouseTable(spark, f"{scratch}/wh/orders").read().filter("forma_pagamento = ''").count() < before
