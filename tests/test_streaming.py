@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pandas as pd
 import pytest
 
 from fornada.plans import reports, summaries
@@ -93,6 +94,22 @@ def test_incremental_summary_equals_full_summary(spark, landing, scratch):
     assert_same_rows(again, got)
 
 
+def test_a_long_backlog_takes_few_steps(spark, sf0001, tmp_path, scratch):
+    folder = tmp_path / "backlog"
+    orders = pd.read_parquet(f"{sf0001}/insta_orders.parquet", dtype_backend="pyarrow")
+    # every order in an export of its own; names made up for the test
+    orders["export_file"] = [f"INSTADELIVERY_{i:06d}.csv" for i in range(len(orders))]
+    folder.mkdir()
+    orders.to_parquet(folder / "insta_orders.parquet")
+    shutil.copy(os.path.join(sf0001, "upload_events.parquet"), folder)
+    assert len(orders) > 50 * incremental.BACKLOG_STEPS
+    got = incremental.incremental_daily_summary_job(spark, str(folder), scratch).toPandas()
+    assert_same_rows(got, duck(sf0001, summaries.DAILY_SUMMARY_INSTA_SQL), atol=0.0101)
+    assert spark.read.parquet(f"{scratch}/done").count() <= incremental.BACKLOG_STEPS
+    planned = spark.read.parquet(f"{scratch}/planned")
+    assert planned.count() == planned.select("export_file").distinct().count() == len(orders)
+
+
 def test_tables_stored_as_folders_stream_too(spark, sf0001, tmp_path, scratch):
     folder = tmp_path / "landing"
     spark.read.parquet(os.path.join(sf0001, "insta_orders.parquet")).repartition(3).write.parquet(
