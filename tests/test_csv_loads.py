@@ -42,6 +42,11 @@ def test_csv_exports_load_like_the_tables(spark, sf0001, uploads, scratch):
         assert_same_rows(got.toPandas(), want.replace({"observation": {"": None}}) if "observation" in want else want)
 
 
+def test_each_export_is_read_once(spark, sf0001, uploads):
+    rows = CsvExports(spark, uploads, sf0001).order_items()
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("] csv") == 1
+
+
 def test_names_with_spaces_and_signs_are_found(spark, sf0001, tmp_path):
     names = ["ITENS 01 (2).csv", "ITENS+a%20b[1].csv", "ITENS_not_announced.csv"]
     for name in names:
