@@ -37,6 +37,45 @@ def test_sequences_equal_trying_all(spark):
     assert got == want and max(map(len, got)) > 2
 
 
+def test_long_histories_in_blocks_and_owners_in_parts(spark):
+    pick = random.Random(5)
+    # hours over four days; the last three owners have the most events, one kind of item a day or all mixed
+    owned = {o: [(pick.randint(1, 3), pick.randrange(96)) for _ in range(pick.randint(3, 9))] for o in range(117)}
+    owned[117] = [(3 - hour // 24, hour) for hour in range(72)]
+    owned[118] = [(1 + hour // 24, hour) for hour in range(0, 72, 2)]
+    owned[119] = [(pick.randint(1, 2) if hour < 90 else 3, hour) for hour in range(0, 96, 3)]
+    rows = [(str(o), item, hour) for o, events in owned.items() for item, hour in events]
+    events = spark.createDataFrame(rows, "owner string, item long, hour long").selectExpr(
+        "owner", "item", "timestampadd(HOUR, hour, timestamp_ntz'2024-01-01 00:00:00') AS at"
+    )
+    want = {}
+    for size in range(2, 6):
+        for sequence in itertools.product(range(1, 4), repeat=size):
+            owners = sum(_has(events, sequence) for events in owned.values())
+            if owners >= 60:
+                want[sequence] = owners
+    found = frequent_sequences(events, 0.1, 60, part_owners=40, long_history=10).collect()
+    assert {tuple(r.sequence): r.owners for r in found} == want and want
+
+
+def test_longer_sequences_need_no_more_jobs(spark):
+    def jobs(length):
+        rows = [(str(o), item) for o in range(20) for item in range(length)]
+        events = spark.createDataFrame(rows, "owner string, item long").selectExpr(
+            "owner", "item", "timestampadd(HOUR, item, timestamp_ntz'2024-01-01 00:00:00') AS at"
+        )
+        group = f"sequences of {length}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            # every choice of two or more items, in order
+            assert frequent_sequences(events, 0.5, 2).count() == 2**length - length - 1
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(3) == jobs(7) > 0
+
+
 def test_no_events(spark):
     assert frequent_sequences(spark.createDataFrame([], "owner string, item long, at timestamp_ntz"), 0.1, 2).count() == 0
 
