Toxicity: count whole words before cutting them into beginnings

Symptom: learning the toxicity models shuffled more data than the texts hold: 564 MB for 0.51 GB of documents.
Evidence: 428 MB of it came from one stage, in which every task sent out each beginning of each of its words, 17.1 million rows.
Fix: tasks now send out whole words with their counts. Each distinct word is cut into beginnings once, in the task that gets all words with the same first six letters, so rare beginnings are dropped there. The counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1022 -> 719 s, shuffle 0.36 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.06 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 175 -> 103 MB; at 6 GB of input CPU 6758 -> 3385 s, shuffle 2.79 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 18.98 GB, longest task 98 -> 43 s, peak JVM execution memory of a task 377 -> 158 MB; with hot keys, at 0.6 GB of input CPU 547 -> 480 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.64 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 90 -> 102 MB.

@@ -24,7 +24,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fornada.llm.texts import id_remainder, keep, map_texts, read_table
@@ -33,6 +33,8 @@ from fornada.llm.texts import id_remainder, keep, map_texts, read_table
 BROADCAST_LABELS, BROADCAST_ENTRIES = 1_000_000, 300_000
 #: Letters of a word that are predicted singly; the rest of it is one step.
 SINGLE_LETTERS = 12
+#: First letters by which words are dealt to tasks when their beginnings are counted.
+START_LETTERS = 6
 #: Words in documents that must share a beginning before it counts on its own.
 MIN_WORDS = 8
 #: Kneser-Ney discount, and the weight of the pooled counts.
@@ -41,6 +43,8 @@ DISCOUNT, POOLED = 0.75, 20.0
 EVIDENCE_FLOOR = 1.5
 #: Folds, and about how many documents, used to fit the logistic curve.
 FOLDS, CURVE_DOCUMENTS = 4, 20_000
+#: (fold, toxic) of each count in an array of counts.
+CELLS = [(fold, toxic) for fold in range(FOLDS) for toxic in (0, 1)]
 #: A document is predicted toxic from this score on.
 THRESHOLD = 0.3
 #: Entries that a worker holds before it passes them on or starts afresh.
@@ -55,36 +59,61 @@ def beginnings(words: set[str]) -> list[str]:
     return [b for word in words for b in (*(word[:k] for k in range(min(len(word), SINGLE_LETTERS) + 1)), word + _END)]
 
 
-def count_beginnings(labelled: DataFrame) -> DataFrame:
-    """Words of each fold and class that share a beginning, over ``labelled`` (text, fold, toxic)."""
-    schema = "beginning string, fold int, toxic int, words long"
+def _beginnings(word: Column) -> Column:
+    """``beginnings`` of one word, as an array column."""
+    lengths = F.sequence(F.lit(0), F.least(F.length(word), F.lit(SINGLE_LETTERS)))
+    return F.array_append(F.transform(lengths, lambda n: F.substring(word, F.lit(1), n)), F.concat(word, F.lit(_END)))
+
+
+def count_words(labelled: DataFrame) -> DataFrame:
+    """(word, words): documents that have the word, for each fold and class, over ``labelled`` (text, fold, toxic)."""
+    schema = "word string, fold int, toxic int, documents long"
 
     def flush(counts):
         keys = list(counts)
         columns = [*zip(*keys)] if keys else [[], [], []]
         kinds = (pa.string(), pa.int32(), pa.int32())
         arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)] + [pa.array(list(counts.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(arrays, ["beginning", "fold", "toxic", "words"])
+        return pa.RecordBatch.from_arrays(arrays, ["word", "fold", "toxic", "documents"])
 
     def run(batches):
         counts = Counter()
         for batch in batches:
             for text, fold, toxic in zip(*(batch.column(c).to_pylist() for c in ("text", "fold", "toxic"))):
-                counts.update([(b, fold, toxic) for b in beginnings(set(_WORD.findall((text or "").lower())))])
+                counts.update([(word, fold, toxic) for word in set(_WORD.findall((text or "").lower()))])
                 if len(counts) > HELD_ENTRIES:
                     yield flush(counts)
                     counts = Counter()
         yield flush(counts)
 
-    cells = [(fold, toxic) for fold in range(FOLDS) for toxic in (0, 1)]
-    is_cell = [(F.col("fold") == fold) & (F.col("toxic") == toxic) for fold, toxic in cells]
+    is_cell = [(F.col("fold") == fold) & (F.col("toxic") == toxic) for fold, toxic in CELLS]
+    cells = [F.sum(F.when(cell, F.col("documents")).otherwise(0)) for cell in is_cell]
+    return labelled.mapInArrow(run, schema).groupBy("word").agg(F.array(*cells).alias("words"))
+
+
+def count_beginnings(labelled: DataFrame) -> DataFrame:
+    """Words of each fold and class that share a beginning, over ``labelled`` (text, fold, toxic).
+
+    Words are counted whole and only then cut into beginnings, of which there
+    are many more. Words with the same first letters meet in one task, so it
+    knows the final counts of their longer beginnings and drops the rare ones;
+    only shorter beginnings are added up across tasks.
+    """
+    added = F.array(*[F.sum(F.col("words")[i]) for i in range(len(CELLS))]).alias("words")
+    total = sum(F.col("words")[i] for i in range(len(CELLS)))
+    # a fixed number of tasks: by the size of the words alone, too many of them would be put into one task
+    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        labelled.mapInArrow(run, schema)
+        count_words(labelled)
+        .withColumn("start", F.substring("word", 1, START_LETTERS))
+        .repartition(tasks, "start")
+        .select("start", "words", F.explode(_beginnings(F.col("word"))).alias("beginning"))
+        .groupBy("start", "beginning")
+        .agg(added)
+        .filter((F.length("beginning") < START_LETTERS) | (total >= MIN_WORDS))
         .groupBy("beginning")
-        .agg(
-            F.sum("words").alias("all"),
-            F.array(*[F.sum(F.when(cell, F.col("words")).otherwise(0)) for cell in is_cell]).alias("words"),
-        )
+        .agg(added)
+        .select("beginning", total.alias("all"), "words")
         .filter(F.col("all") >= MIN_WORDS)
     )
 

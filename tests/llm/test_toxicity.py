@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from corpora import ENGLISH, ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -36,6 +37,24 @@ def test_odd_texts_score_like_texts_without_evidence(spark):
     assert scores[4] == scores[5]
 
 
+def test_beginnings_are_counted_from_whole_words(spark):
+    # made-up words, shorter and longer than the letters by which they are dealt out
+    texts = ["a an ant Ant", "anteater antechambers antechambermaids", "thoroughgoingly thoroughgoingness", "ärger ärgerlich", "", None] * 9
+    labelled = spark.createDataFrame([(text, i % 4, i % 2) for i, text in enumerate(texts)], "text string, fold int, toxic int")
+    want = Counter()
+    for i, text in enumerate(texts):
+        want.update((b, i % 4, i % 2) for b in toxicity.beginnings(set((text or "").lower().split())))
+    counts = toxicity.count_beginnings(labelled)
+    found = {(r.beginning, *cell): n for r in counts.collect() for cell, n in zip(toxicity.CELLS, r.words) if n}
+    totals = Counter()
+    for (beginning, _, _), n in want.items():
+        totals[beginning] += n
+    assert found == {key: n for key, n in want.items() if totals[key[0]] >= toxicity.MIN_WORDS}
+    # only whole words leave the tasks that read the texts
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(word#" in plan.split("Exchange")[-1]
+
+
 def test_missing_labels_teach_nothing(spark):
     docs = table(spark, ["some text", None])
     for labels in ([], [(0, None), (1, None)], [(0, 1), (0, 0), (None, 1)]):
