@@ -9,6 +9,7 @@ from fornada.plans.consolidate import consolidate_insta
 from fornada.sources import schemas
 from fornada.sources.tables import Tables
 from fornada.sources.warehouse import WarehouseTable
+from fornada.streaming.upserts import latest_per_key, tag_upload_time
 from helpers import assert_same_rows, duck
 
 
@@ -48,6 +49,28 @@ def test_each_issue_and_its_amount(spark, sf0001):
     ]
 
 
+def test_current_orders_by_id_alone_equal_those_of_the_platform(spark, sf0001):
+    insta = _insta(spark, [
+        ("A", 1, "again", 1.0, None, None), ("A", 2, "again", 2.0, None, None), ("B", 1, "again", 3.0, None, None),
+        ("A", 3, None, 4.0, None, None), ("B", 2, None, 5.0, None, None), ("A", 4, "", 6.0, None, None),
+        ("C", 1, "again", 7.0, 1, None), ("C", 2, "never announced", 8.0, None, None), ("C", 3, "", 9.0, None, None),
+    ])
+    events = spark.sql("SELECT 'A' AS name, timestamp'2024-02-03' AS time_created UNION ALL SELECT 'B', timestamp'2024-02-02'")
+    rows = tag_upload_time(consolidate_insta(insta, Tables(spark, sf0001).dims, keep_source=True), events)
+    want = latest_per_key(rows).select("pedidoId", "total", "export_file").collect()
+    got = latest_per_key(rows.select("pedidoId", "total", "export_file", "uploaded_at"), ["pedidoId"])
+    assert {(r.pedidoId, r.total, r.export_file) for r in got.collect()} == {tuple(r) for r in want} == {
+        ("again", 1.0, "A"), (None, 4.0, "A"), ("", 6.0, "A"), ("never announced", 8.0, "C")
+    }
+
+
+def test_assembling_shuffles_only_what_the_records_show(spark, sf0001):
+    plan = assembly.assembled_orders_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "client_id" in plan and "client_name" not in plan and "client_phone" not in plan
+    # the current rows are already dealt by order id, as the join with the lines needs them
+    assert plan.count("hashpartitioning(pedidoId") == 1
+
+
 def test_erased_customers_stay_erased(spark, sf0001, scratch):
     tables = Tables(spark, sf0001)
     before = loads.load_orders(spark, tables, scratch).toPandas()
