Item price changes: find each sale's predecessor where the sale lies

Symptom: item_price_changes shuffled 235 MB for 0.05 GB of tables.
Evidence: the sales were dealt out by item and second, by item and day and by item and second again, to collapse equal times, find the previous time and join the result back to the sales; the join of lines with their orders ran three times.
Fix: the last earlier event is now found by one window over the sales of an item and day, to which the last sale of the item's previous day with sales is added. Sales are shuffled once after their join with orders, which runs twice. The price changes are the same, also where one item has a fifth of all lines.
Effect: at 1 GB of input CPU 505 -> 356 s, shuffle 2.43 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 386 -> 419 MB; at 6 GB of input CPU 1934 -> 1143 s, shuffle 14.32 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.76 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 539 -> 360 s, shuffle 2.37 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 386 -> 419 MB.

@@ -1,14 +1,14 @@
 """The last earlier event of the same key, without one task per key.
 
 A window over each key in time order would send all events of a popular item to
-one task. Here equal times become one row first, and each key's timeline is cut
-into buckets:
+one task. Here each key's timeline is cut into buckets:
 
-1. inside a bucket a window finds the previous time;
-2. the last time of every bucket is carried to the next bucket that has events,
-   by a window over one row per bucket.
+1. the last event of every bucket is copied into the key's next bucket that has
+   events, by a window over one row per bucket;
+2. inside a bucket, a window then finds the last earlier event of each event.
 
-An event's predecessor is found however long ago it was.
+An event's predecessor is found however long ago it was. Whole events are
+shuffled only once, for step 2.
 """
 
 from __future__ import annotations
@@ -26,23 +26,27 @@ BUCKET_SECONDS = 86_400
 def previous_event(
     events: DataFrame, key: str, ts: str, order: Sequence[str], values: dict[str, str], bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """One row per (``key``, ``ts``) with columns of the key's last event at an earlier time.
+    """``events`` with columns of the key's last event at an earlier time.
 
     ``values`` maps output names to columns of that event; of several at one
     time, the last by ``order`` counts. They are null for a key's first time.
+    Events without a time are left out.
     """
-    outputs = list(values)
-    last = F.max_by(F.struct(*[F.col(c).alias(out) for out, c in values.items()]), F.struct(*order))
-    times = events.groupBy(key, ts).agg(last.alias("event")).withColumn(
-        "bucket", F.floor(local_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+    micros = local_micros(ts)
+    placed = events.filter(F.col(ts).isNotNull()).withColumn("bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    # structs compare by their first fields first: the greatest is the last event
+    last = F.max(F.struct(*dict.fromkeys([ts, *order, key, *values.values()])))
+    copies = (
+        placed.groupBy(key, "bucket")
+        .agg(last.alias("last"))
+        .select("last", F.lead("bucket").over(Window.partitionBy(key).orderBy("bucket")).alias("bucket"))
+        .filter(F.col("bucket").isNotNull())
+        .select("last.*", "bucket", F.lit(True).alias("copy"))
     )
-    inside = Window.partitionBy(key, "bucket").orderBy(ts)
-    found = times.withColumn("previous", F.lag("event").over(inside))
-    carried = times.groupBy(key, "bucket").agg(F.max_by("event", ts).alias("event")).select(
-        F.col(key).alias("carried_key"),
-        F.col("bucket").alias("carried_bucket"),
-        F.lag("event").over(Window.partitionBy(key).orderBy("bucket")).alias("carried"),
+    earlier = Window.partitionBy(key, "bucket").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    # dealt out before the window, which else would shuffle its structs beside the columns they are made of
+    dealt = placed.unionByName(copies, allowMissingColumns=True).repartition(key, "bucket")
+    found = dealt.withColumn("previous", last.over(earlier))
+    return found.filter(F.col("copy").isNull()).select(
+        *events.columns, *[F.col("previous")[column].alias(out) for out, column in values.items()]
     )
-    same = F.col(key).eqNullSafe(F.col("carried_key")) & (F.col("bucket") == F.col("carried_bucket"))
-    previous = F.coalesce("previous", "carried")
-    return found.join(carried, same).select(key, ts, *[previous[out].alias(out) for out in outputs])

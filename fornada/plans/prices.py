@@ -27,11 +27,11 @@ def item_price_changes(items: DataFrame, insta_raw: DataFrame) -> DataFrame:
     Sales at one time are not each other's predecessors; of several at the
     previous time, the last line of the last export file counts.
     """
-    sales = item_sales(items, insta_raw)
-    before = previous_event(
+    sales = item_sales(items, insta_raw).filter(F.col("item_id").isNotNull())
+    found = previous_event(
         sales, "item_id", "sold_at", ["export_file", "line_no"], {"previous_at": "sold_at", "previous_price": "unit_price"}
     )
-    return sales.join(before, ["item_id", "sold_at"]).filter(F.col("unit_price") > F.col("previous_price")).select(
+    return found.filter(F.col("unit_price") > F.col("previous_price")).select(
         *LINE, "sold_at", "unit_price", "previous_at", "previous_price"
     )
 

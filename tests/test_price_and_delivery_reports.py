@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fornada.operators.asof import previous_event
 from fornada.operators.spelling import nearest_spelling
 from fornada.plans import deliveries, flavour_names, prices
+from fornada.sources.tables import Tables
 from helpers import assert_same_rows, duck
 
 
@@ -37,11 +39,37 @@ def test_previous_event_across_empty_buckets(spark):
     assert len(got) == len({row[:2] for row in rows})
 
 
-def test_deliveries_past_midnight_and_several_days(spark, sf0001):
-    from pyspark.sql import functions as F
+def test_price_changes_of_odd_sales(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    orders = [("a", "01/02/2024 10:00:00"), ("b", "1/2/2024 10:00:00"), ("c", "05/02/2024 00:00:00"), (None, "06/02/2024 10:00:00"), ("a", "02/02/2024 09:00:00")]
+    raw = spark.createDataFrame(orders, "id string, created_date string")
+    lines = [
+        (1, "a", 7, 10.0), (2, "b", 7, 12.0), (3, "b", 7, None), (4, "c", 7, 13.0), (4, "c", 7, 13.0), (5, "c", 7, 11.0),
+        (6, "a", None, 1.0), (7, "c", None, 2.0), (8, None, 7, 99.0), (9, "c", 8, 5.0), (10, "unknown", 7, 99.0),
+    ]
+    items = spark.createDataFrame(lines, "line_no long, order_id string, item_id long, unit_price double").withColumn("export_file", F.lit("F"))
+    found = prices.item_price_changes(
+        tables.order_items().limit(0).unionByName(items, allowMissingColumns=True),
+        tables.insta_orders().limit(0).unionByName(raw, allowMissingColumns=True),
+    )
+    # sales at one time are not each other's predecessors, and a repeated line counts each time
+    assert [(r.line_no, r.unit_price, str(r.previous_at), r.previous_price) for r in found.collect()] == [(4, 13.0, "2024-02-01 10:00:00", 12.0)] * 2
+
+
+def test_price_changes_shuffle_the_sales_once(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = prices.item_price_changes(tables.order_items(), tables.insta_orders())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # two joins of lines with their orders, of which the second only feeds one row per item and day
+    assert plan.count("SortMergeJoin") == 2 and "hashpartitioning(item_id#" in plan and ", sold_at#" not in "".join(
+        line for line in plan.splitlines() if "hashpartitioning" in line
+    )
 
-    from fornada.sources.tables import Tables
 
+def test_deliveries_past_midnight_and_several_days(spark, sf0001):
     rows = [("a", "2024-03-02T02:58:10.000Z", 4), ("b", "2024-03-02T02:59:59.999Z", 3000), ("c", "2024-03-05T00:00:00.000Z", 0)]
     raw = Tables(spark, sf0001).quero_orders()
     made_up = spark.createDataFrame(rows, "pedidoId string, createdAt string, minutosEntrega long").select(
