Toxicity: count what follows a beginning where it is joined

Symptom: working out the evidence of words shuffled 135 MB for 0.51 GB of documents, beside the counting of words.
Evidence: the numbers of different continuations were computed and joined in a pass of their own, then carried along with every beginning through all steps, also for whole words, which nothing continues.
Fix: the beginnings of one step are dealt out once by the beginning they continue, counted there and joined in place. Only beginnings that can go on are handed to the next step. The evidence is the same to the last digit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1022 -> 719 s, shuffle 0.36 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.06 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 175 -> 103 MB; at 6 GB of input CPU 6758 -> 3385 s, shuffle 2.79 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 18.98 GB, longest task 98 -> 43 s, peak JVM execution memory of a task 377 -> 158 MB; with hot keys, at 0.6 GB of input CPU 547 -> 480 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.64 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 90 -> 102 MB.

@@ -24,7 +24,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fornada.llm.texts import id_remainder, keep, map_texts, read_table
@@ -125,21 +125,22 @@ def word_evidence(counts: DataFrame) -> DataFrame:
     the other folds; model ``FOLDS`` counts all. Only beginnings that change
     the evidence of the one before them are listed. Evidence adds up along a
     word, so beginnings are joined to those one step shorter, step by step.
+    Those that continue the same beginning are dealt to one task, which counts
+    them there and joins them without another shuffle.
     """
     models = range(FOLDS + 1)
     seen = [sum(F.col("words")[2 * f + toxic] for f in range(FOLDS) if f != m) for m in models for toxic in (0, 1)]
     before = F.expr(f"substring(beginning, 1, least(length(beginning) - 1, {SINGLE_LETTERS}))")
     step = F.least(F.length("beginning"), F.lit(SINGLE_LETTERS + 1))
     tree = counts.select("beginning", F.array(*seen).alias("seen"))
-    follow = F.array(*[F.count_if(F.col("seen")[i] > 0) for i in range(len(seen))])
-    followed = tree.filter("beginning != ''").groupBy(before.alias("beginning")).agg(follow.alias("continuations"))
-    tree = keep(tree.join(followed, "beginning", "left"), "beginnings-followed")
+    siblings = Window.partitionBy("before")
+    continuations = F.array(*[F.count_if(F.col("seen")[i] > 0).over(siblings) for i in range(len(seen))])
 
     def log_share(m: int, toxic: int):
         i = 2 * m + toxic
         now, then = F.col("seen"), F.col("above.seen")
         pooled = (now[2 * m] + now[2 * m + 1]) / (then[2 * m] + then[2 * m + 1])
-        lower = (DISCOUNT * F.col("above.continuations")[i] + POOLED) * pooled
+        lower = (DISCOUNT * F.col("continuations")[i] + POOLED) * pooled
         return F.log((F.greatest(now[i] - DISCOUNT, F.lit(0.0)) + lower) / (then[i] + POOLED))
 
     # null where a model has seen too few words, and so for all longer beginnings
@@ -152,20 +153,25 @@ def word_evidence(counts: DataFrame) -> DataFrame:
             for m in models
         ]
     )
-    used = F.transform("total", lambda x: F.when(F.abs(x) < EVIDENCE_FLOOR, 0.0).otherwise(x))
-    none = F.array(*[F.lit(0.0) for _ in models])
-    level = tree.filter("beginning = ''").select("*", none.alias("total"), none.alias("used"))
+
+    def used(total: str) -> Column:
+        return F.transform(total, lambda x: F.when(F.abs(x) < EVIDENCE_FLOOR, 0.0).otherwise(x))
+
+    level = tree.filter("beginning = ''").withColumn("total", F.array(*[F.lit(0.0) for _ in models]))
     levels = []
     for steps in range(1, SINGLE_LETTERS + 2):
-        above = level.select(F.col("beginning").alias("before"), F.struct("seen", "continuations", "total", "used").alias("above"))
-        longer = tree.filter(step == steps).withColumn("before", before).join(above, "before")
+        # nothing continues a whole word
+        above = level.filter(~F.col("beginning").endswith(_END)).select(
+            F.col("beginning").alias("before"), F.struct("seen", "total").alias("above")
+        )
+        longer = tree.filter(step == steps).withColumn("before", before).repartition("before")
         level = keep(
-            longer.withColumn("total", totals)
-            .withColumn("used", used)
-            .select("beginning", "seen", "continuations", "total", "used", F.col("above.used").alias("used_before")),
+            longer.withColumn("continuations", continuations)
+            .join(above, "before")
+            .select("beginning", "seen", totals.alias("total"), F.col("above.total").alias("total_before")),
             "beginnings-evidence",
         )
-        levels.append(level.select("beginning", "used", "used_before"))
+        levels.append(level.select("beginning", used("total").alias("used"), used("total_before").alias("used_before")))
     listed = levels[0]
     for level in levels[1:]:
         listed = listed.unionByName(level)

@@ -1,6 +1,9 @@
+import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from corpora import ENGLISH, ODD_TEXTS, prose, table, with_clashing_columns
 
 from fornada.llm import toxicity
@@ -55,6 +58,42 @@ def test_beginnings_are_counted_from_whole_words(spark):
     assert "hashpartitioning(word#" in plan.split("Exchange")[-1]
 
 
+def test_evidence_equals_that_of_single_words(spark, monkeypatch):
+    docs, labels = _corpus(spark, 80, 0)
+    # made-up words that are longer than the letters predicted singly
+    long_words = F.when(F.col("doc_id") % 4 == 0, " thoroughgoingnitwit").otherwise(" thoroughgoingly")
+    labelled = docs.join(labels, "doc_id").select(
+        F.concat("text", long_words).alias("text"), (F.col("doc_id") % 5 % 4).cast("int").alias("fold"), F.col("toxic").cast("int")
+    )
+    counts = toxicity.keep(toxicity.count_beginnings(labelled), "counted")
+    purposes, keep = [], toxicity.keep
+    monkeypatch.setattr(toxicity, "keep", lambda df, purpose: purposes.append(purpose) or keep(df, purpose))
+    found = {(r.model, r.beginning): round(r.value, 9) for r in toxicity.word_evidence(counts).collect()}
+
+    models = range(toxicity.FOLDS + 1)
+    seen = {
+        r.beginning: [[sum(n for (fold, x), n in zip(toxicity.CELLS, r.words) if fold != m and x == toxic) for toxic in (0, 1)] for m in models]
+        for r in counts.collect()
+    }
+    before = {b: b[: min(len(b) - 1, toxicity.SINGLE_LETTERS)] for b in seen if b}
+    follow = Counter((before[b], m, x) for b in before for m in models for x in (0, 1) if seen[b][m][x])
+
+    def total(b, m):
+        now = seen[b][m]
+        if not b or sum(now) < toxicity.MIN_WORDS:
+            return None if b else 0.0
+        then, above = seen[before[b]][m], total(before[b], m)
+        lower = [(toxicity.DISCOUNT * follow[before[b], m, x] + toxicity.POOLED) * sum(now) / sum(then) for x in (0, 1)]
+        shares = [(max(now[x] - toxicity.DISCOUNT, 0) + lower[x]) / (then[x] + toxicity.POOLED) for x in (0, 1)]
+        return above + math.log(shares[1]) - math.log(shares[0])
+
+    used = {(m, b): None if (t := total(b, m)) is None else t if abs(t) >= toxicity.EVIDENCE_FLOOR else 0.0 for b in seen for m in models}
+    want = {(m, b): round(v, 9) for (m, b), v in used.items() if b and v is not None and v != used[m, before[b]]}
+    assert found == want and any("thoroughgoingn" in b for _, b in want)
+    # the beginnings are only written with their evidence, once for each step
+    assert purposes == ["beginnings-evidence"] * (toxicity.SINGLE_LETTERS + 1)
+
+
 def test_missing_labels_teach_nothing(spark):
     docs = table(spark, ["some text", None])
     for labels in ([], [(0, None), (1, None)], [(0, 1), (0, 0), (None, 1)]):
